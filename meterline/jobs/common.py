@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.plans.loading import load, text_input, typed_input
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.fact_table import FactTable
-from meterline.sources.workspace import new_location
 
 # The clock and retention period the reports use unless told otherwise.
 DEFAULT_AS_OF = "2026-03-25T00:00:00Z"
@@ -18,8 +17,9 @@ def deliveries(spark: SparkSession, folder: str) -> Deliveries:
     return Deliveries.read(spark, folder)
 
 
-def new_fact_table(spark: SparkSession, purpose: str = "usage-fact") -> FactTable:
-    return FactTable.open(spark, new_location(spark, purpose))
+def new_fact_table(spark: SparkSession) -> FactTable:
+    """A new, empty fact table with a unique name."""
+    return FactTable.create(spark)
 
 
 def typed_fact(spark: SparkSession, folder: str) -> tuple[FactTable, DataFrame]:

@@ -104,7 +104,7 @@ def empty_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     d = deliveries(spark, folder)
     nine = staging.split_lines(d.lines).where(F.col("field_count") == CSV_FIELD_COUNT)
     counts = nine.groupBy("batch_id").agg(
-        *[F.count_if(F.col("fields")[i] == "").alias(name) for i, name in enumerate(USAGE_COLUMNS)]
+        *[F.count_if(F.get(F.col("fields"), i) == "").alias(name) for i, name in enumerate(USAGE_COLUMNS)]
     )
     per_batch = d.text_batches().select("batch_id").join(counts, "batch_id", "left")
     pairs = F.array(

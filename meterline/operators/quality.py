@@ -60,6 +60,22 @@ def future_dates(fact: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     return fact.agg(F.count_if(is_future(F.col("event_start_time"), lit)).alias("future_date_count"))
 
 
+MISSING_VALUES_MESSAGE = "Missing values (cust/time/type): %d/%d/%d in %d recent rows."
+FUTURE_DATES_MESSAGE = "Future-dated events: %d."
+
+
+def report_rows(counts: dict) -> list[tuple[int, str, bool, str | None]]:
+    """The two check rows from already computed counts."""
+    missing = (counts["missing_customer_id"], counts["missing_time"], counts["missing_event_type"])
+    total = counts["total_rows_checked"]
+    missing_failed = total > 0 and any(n > 0 for n in missing)
+    future = counts["future_date_count"]
+    return [
+        (1, MISSING_VALUES, not missing_failed, (MISSING_VALUES_MESSAGE % (*missing, total)) if missing_failed else None),
+        (2, FUTURE_DATES, future == 0, (FUTURE_DATES_MESSAGE % future) if future > 0 else None),
+    ]
+
+
 def report_from_counts(counts: DataFrame) -> DataFrame:
     """Two check rows from one row of missing-value and future-date counts."""
     missing_failed = (F.col("total_rows_checked") > 0) & (
@@ -68,14 +84,14 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
         | (F.col("missing_event_type") > 0)
     )
     missing_message = F.format_string(
-        "Missing values (cust/time/type): %d/%d/%d in %d recent rows.",
+        MISSING_VALUES_MESSAGE,
         "missing_customer_id",
         "missing_time",
         "missing_event_type",
         "total_rows_checked",
     )
     future_failed = F.col("future_date_count") > 0
-    future_message = F.format_string("Future-dated events: %d.", "future_date_count")
+    future_message = F.format_string(FUTURE_DATES_MESSAGE, "future_date_count")
     checks = F.array(
         F.struct(
             F.lit(1).alias("check_no"),
@@ -93,13 +109,17 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(checks))
 
 
+def quality_aggs(as_of: str | dt.datetime) -> list[Column]:
+    """Aggregates of both checks, for one pass over the table."""
+    lit = instant_literal(as_of)
+    return missing_value_aggs(lit) + [
+        F.count_if(is_future(F.col("event_start_time"), lit)).alias("future_date_count")
+    ]
+
+
 def quality_counts(fact: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Both checks' counts in one pass over the table."""
-    lit = instant_literal(as_of)
-    return fact.agg(
-        *missing_value_aggs(lit),
-        F.count_if(is_future(F.col("event_start_time"), lit)).alias("future_date_count"),
-    )
+    return fact.agg(*quality_aggs(as_of))
 
 
 def quality_report(fact: DataFrame, as_of: str | dt.datetime) -> DataFrame:

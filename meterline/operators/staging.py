@@ -90,7 +90,7 @@ def convert_fields(split: DataFrame) -> DataFrame:
     nine = split.where(F.col("field_count") == CSV_FIELD_COUNT)
     values, oks = {}, {}
     for i, name in enumerate(USAGE_COLUMNS):
-        values[name], oks[name] = _CONVERTERS[name](F.col("fields")[i])
+        values[name], oks[name] = _CONVERTERS[name](F.get(F.col("fields"), i))
     invalid = _names_where({name: ~ok for name, ok in oks.items()})
     return nine.select(
         "batch_id",
@@ -144,7 +144,7 @@ def conversion_failures(converted: DataFrame) -> DataFrame:
     return (
         converted.where(F.size("invalid_fields") > 0)
         .select("batch_id", "line_no", "fields", F.explode("invalid_fields").alias("field"))
-        .select("batch_id", "line_no", "field", F.element_at("fields", index).alias("raw_value"))
+        .select("batch_id", "line_no", "field", F.try_element_at(F.col("fields"), index).alias("raw_value"))
     )
 
 

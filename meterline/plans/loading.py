@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_month_start
@@ -163,18 +163,21 @@ def new_fact_rows(
     )
 
 
+def appended_rows(table: FactTable, load_id: str, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Rows a load wrote, found by its load_id within the months it touched."""
+    touched = F.col("event_month").between(F.lit(first_month), F.lit(last_month))
+    return table.stored().where(touched & (F.col("load_id") == load_id))
+
+
 def append_batch(
-    table: FactTable, staged: DataFrame, status: Row, load_id: str | None = None
-) -> int:
-    """Append one accepted batch; returns the number of rows appended."""
+    table: FactTable, staged: DataFrame, status: Row, load_id: str
+) -> None:
+    """Append the new events of one accepted batch under load_id."""
     if status["status"] != LOADED or status["first_month"] is None:
-        return 0
-    load_id = load_id or uuid.uuid4().hex
+        return
     candidates = staged.withColumn("delivered_at", F.lit(status["delivered_at"]))
     rows = new_fact_rows(table, candidates, status["first_month"], status["last_month"], load_id)
-    counter = Observation(f"appended_{load_id}")
-    table.append(rows.observe(counter, F.count(F.lit(1)).alias("rows")))
-    return int(counter.get["rows"])
+    table.append(rows, bulk=False)
 
 
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:
@@ -193,10 +196,8 @@ def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFr
         first_month, last_month = bounds[0], bounds[1]
         candidates = inp.staged.join(accepted.select("batch_id", "delivered_at"), "batch_id")
         table.append(new_fact_rows(table, candidates, first_month, last_month, load_id))
-        touched = F.col("event_month").between(F.lit(first_month), F.lit(last_month))
         inserted = (
-            table.stored()
-            .where(touched & (F.col("load_id") == load_id))
+            appended_rows(table, load_id, first_month, last_month)
             .groupBy(F.col("source_batch_id").alias("batch_id"))
             .agg(F.count(F.lit(1)).alias("appended"))
         )

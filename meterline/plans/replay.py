@@ -1,0 +1,259 @@
+"""Replay of a whole run schedule as one set-based Spark job.
+
+Running the scheduled job once per run costs a few Spark jobs per run and
+rereads the table each time. The same outcome can be computed for all runs at
+once, because every step of a run is determined by simple facts:
+
+* a batch's status depends on the batch alone;
+* an event (fingerprint) has a fixed start time t;
+* run k appends event e when k's batch carries e and e is absent, and a
+  retention run d deletes e when e is present and t < cutoff(d).
+
+Order runs by (started_at, run_id) and take, for each event, the runs whose
+batch carries it: c1 < c2 < .... Run c1 inserts it. Run c(i+1) inserts it again
+exactly when some retention run d with c(i) <= d < c(i+1) has cutoff(d) > t
+(the deletion of run c(i) happens after its append). An insertion at run a
+stays until the first retention run d >= a with cutoff(d) > t. Both questions
+are range-maximum queries over the per-run cutoffs, answered in a vectorized
+pandas UDF from a sparse table of the cutoffs, which is broadcast after its
+size is checked (it grows with the number of runs, not with the data).
+
+Per-run counts then follow from the insertion intervals: appended and deleted
+rows by run, and the quality checks' recent and future counts through
+difference arrays summed over the run sequence.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from meterline.functions.calendar import MICROS_PER_DAY, months_before
+from meterline.operators import quality
+from meterline.operators.dedup import within_batch_survivors
+from meterline.plans.loading import batch_status, delivery_input, materialize
+from meterline.schema import FACT_COLUMNS, LOADED
+from meterline.sources.deliveries import Deliveries
+from meterline.sources.fact_table import FactTable
+
+# Runs whose cutoff table may be broadcast to every task (16 bytes per run and level).
+MAX_BROADCAST_RUNS = 2_000_000
+NO_CUTOFF = np.iinfo(np.int64).min
+
+
+def sparse_max(values: np.ndarray) -> np.ndarray:
+    """levels x (n+1) array: row j holds the max over [i, i + 2**j), clipped at n."""
+    n = len(values)
+    levels = max(1, int(np.ceil(np.log2(max(n, 1)))) + 1)
+    table = np.full((levels, n + 1), NO_CUTOFF, dtype=np.int64)
+    table[0, :n] = values
+    for j in range(1, levels):
+        half = 1 << (j - 1)
+        shifted = np.full(n + 1, NO_CUTOFF, dtype=np.int64)
+        shifted[: n + 1 - half] = table[j - 1, half:]
+        table[j] = np.maximum(table[j - 1], shifted)
+    return table
+
+
+def timeline_udf(shared, n: int, day_micros: int = MICROS_PER_DAY):
+    """The vectorized per-insertion timeline over the broadcast run arrays.
+
+    shared holds (as_of, sparse cutoff table). Helpers are nested so the UDF
+    ships by value and executors need only numpy and pandas.
+    """
+    empty = NO_CUTOFF
+
+    def range_max(table, lo, hi):
+        out = np.full(len(lo), empty, dtype=np.int64)
+        valid = hi >= lo
+        if valid.any():
+            length = hi[valid] - lo[valid] + 1
+            level = np.floor(np.log2(length)).astype(np.int64)
+            out[valid] = np.maximum(table[level, lo[valid]], table[level, hi[valid] - (1 << level) + 1])
+        return out
+
+    def first_above(table, start, threshold):
+        pos = start.astype(np.int64).copy()
+        for level in range(table.shape[0] - 1, -1, -1):
+            inside = pos < n
+            block_max = np.where(inside, table[level, np.minimum(pos, n)], empty)
+            skip = inside & (block_max <= threshold)
+            pos = np.where(skip, np.minimum(pos + (1 << level), n), pos)
+        return pos
+
+    @F.pandas_udf("inserted boolean, deleted_at long, future_end long, recent_start long, recent_end long")
+    def timeline(k: pd.Series, prev_k: pd.Series, t: pd.Series) -> pd.DataFrame:
+        as_of, table = shared.value
+        k_ = k.to_numpy(dtype=np.int64)
+        t_ = t.to_numpy(dtype=np.int64)
+        first = prev_k.isna().to_numpy()
+        prev = prev_k.fillna(0).to_numpy(dtype=np.int64)
+        inserted = first | (range_max(table, prev, k_ - 1) > t_)
+        deleted_at = first_above(table, k_, t_)
+        last_visible = np.where(deleted_at < n, deleted_at, n - 1)
+        # Future at run j: t > as_of[j], so j comes before the first clock that reaches t.
+        future_end = np.minimum(last_visible, np.searchsorted(as_of, t_, side="left") - 1)
+        # Recent at run j: as_of[j] - 1 day <= t < as_of[j].
+        recent_start = np.maximum(k_, np.searchsorted(as_of, t_, side="right"))
+        recent_end = np.minimum(last_visible, np.searchsorted(as_of, t_ + day_micros, side="right") - 1)
+        return pd.DataFrame(
+            {
+                "inserted": inserted,
+                "deleted_at": np.where(deleted_at < n, deleted_at, -1),
+                "future_end": future_end,
+                "recent_start": recent_start,
+                "recent_end": recent_end,
+            }
+        )
+
+    return timeline
+
+
+def _ordered_runs(deliveries: Deliveries, statuses: DataFrame) -> DataFrame:
+    """Runs with their position in the schedule, clock, success and cutoff."""
+    runs = deliveries.runs.join(statuses.select("batch_id", "status"), "batch_id")
+    position = Window.orderBy("started_at", "run_id")
+    success = F.col("status") == LOADED
+    cutoff = F.when(
+        success & F.col("retention_months").isNotNull(),
+        F.unix_micros(months_before(F.col("started_at"), F.col("retention_months"))),
+    )
+    return runs.select(
+        (F.row_number().over(position) - 1).alias("k"),
+        "run_id",
+        "batch_id",
+        "status",
+        "retention_months",
+        F.unix_micros("started_at").alias("as_of"),
+        cutoff.alias("cutoff"),
+    )
+
+
+def replay_schedule(table: FactTable, deliveries: Deliveries) -> DataFrame:
+    """Replay every run of the schedule; fills table, returns one report row per run.
+
+    The table ends as the sequential job would leave it; the report equals the
+    sequential job's report.
+    """
+    spark = table.spark
+    statuses = materialize(batch_status(delivery_input(deliveries)), "replay-status")
+    runs = materialize(_ordered_runs(deliveries, statuses), "replay-runs")
+    run_count = runs.count()
+    if run_count > MAX_BROADCAST_RUNS:
+        raise ValueError(f"{run_count} runs exceed the broadcast limit; use run_schedule")
+    plan = runs.select("k", "as_of", "cutoff").orderBy("k").toPandas()
+    as_of = plan["as_of"].to_numpy(dtype=np.int64)
+    cutoffs = plan["cutoff"].fillna(NO_CUTOFF).to_numpy(dtype=np.int64)
+    shared = spark.sparkContext.broadcast((as_of, sparse_max(cutoffs)))
+    insertions = _insertions(deliveries, statuses, runs, shared, run_count)
+    insertions = materialize(insertions, "replay-insertions")
+    _store_survivors(table, insertions)
+    return _run_report(spark, runs, insertions, run_count)
+
+
+def _insertions(
+    deliveries: Deliveries, statuses: DataFrame, runs: DataFrame, shared, run_count: int
+) -> DataFrame:
+    """One row per (event, run) that appends it, with the run that deletes it."""
+    loaded = statuses.where(F.col("status") == LOADED).select("batch_id")
+    staged = delivery_input(deliveries, deliveries.batches.join(loaded, "batch_id", "left_semi")).staged
+    survivors = within_batch_survivors(staged.join(loaded, "batch_id", "left_semi"))
+    carriers = survivors.join(runs.where(F.col("status") == LOADED).select("batch_id", "k"), "batch_id")
+    previous = Window.partitionBy("event_uuid").orderBy("k")
+    carriers = carriers.withColumn("prev_k", F.lag("k").over(previous)).withColumn(
+        "t", F.unix_micros("event_start_time")
+    )
+    timeline = timeline_udf(shared, run_count)
+    marked = carriers.withColumn("life", timeline("k", "prev_k", "t")).where("life.inserted")
+    return marked.select(
+        *FACT_COLUMNS,
+        "batch_id",
+        "line_no",
+        "k",
+        F.when(F.col("life.deleted_at") >= 0, F.col("life.deleted_at")).alias("deleted_at"),
+        F.col("life.future_end").alias("future_end"),
+        F.col("life.recent_start").alias("recent_start"),
+        F.col("life.recent_end").alias("recent_end"),
+    )
+
+
+def _store_survivors(table: FactTable, insertions: DataFrame) -> None:
+    """Write the events present after the last run: insertions never deleted."""
+    final = insertions.where(F.col("deleted_at").isNull()).select(
+        *FACT_COLUMNS,
+        F.col("batch_id").alias("source_batch_id"),
+        F.col("line_no").alias("source_line_no"),
+        F.concat(F.lit("replay-run-"), F.col("k").cast("string")).alias("load_id"),
+    )
+    table.append(final)
+
+
+def _run_report(spark: SparkSession, runs: DataFrame, insertions: DataFrame, run_count: int) -> DataFrame:
+    """Per-run counts from the insertion intervals."""
+    def event(k, future: int, recent: int, appended: int, deleted: int):
+        return F.struct(
+            k.cast("long").alias("k"),
+            F.lit(future).cast("long").alias("future"),
+            F.lit(recent).cast("long").alias("recent"),
+            F.lit(appended).cast("long").alias("appended"),
+            F.lit(deleted).cast("long").alias("deleted"),
+        )
+
+    future_on = F.col("future_end") >= F.col("k")
+    recent_on = F.col("recent_end") >= F.col("recent_start")
+    deleted = F.col("deleted_at").isNotNull()
+    changes = insertions.select(
+        F.explode(
+            F.array_compact(
+                F.array(
+                    event(F.col("k"), 0, 0, 1, 0),
+                    F.when(deleted, event(F.col("deleted_at"), 0, 0, 0, 1)),
+                    F.when(future_on, event(F.col("k"), 1, 0, 0, 0)),
+                    F.when(future_on, event(F.col("future_end") + 1, -1, 0, 0, 0)),
+                    F.when(recent_on, event(F.col("recent_start"), 0, 1, 0, 0)),
+                    F.when(recent_on, event(F.col("recent_end") + 1, 0, -1, 0, 0)),
+                )
+            )
+        ).alias("c")
+    ).select("c.*")
+    per_run = changes.groupBy("k").agg(
+        F.sum("future").alias("d_future"),
+        F.sum("recent").alias("d_recent"),
+        F.sum("appended").alias("appended"),
+        F.sum("deleted").alias("removed"),
+    )
+    upto = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0).cast("long")
+    timeline = runs.join(per_run, "k", "left").select(
+        "k",
+        "run_id",
+        "batch_id",
+        "status",
+        "retention_months",
+        F.coalesce("appended", zero).alias("appended"),
+        F.coalesce("removed", zero).alias("removed"),
+        F.sum(F.coalesce("d_future", zero)).over(upto).alias("future_date_count"),
+        F.sum(F.coalesce("d_recent", zero)).over(upto).alias("total_rows_checked"),
+        (F.sum(F.coalesce("appended", zero)).over(upto) - F.sum(F.coalesce("removed", zero)).over(upto)).alias(
+            "table_rows"
+        ),
+    )
+    ran = F.col("status") == LOADED
+    future_failed = F.col("future_date_count") > 0
+    # Stored rows always carry customer, time and type, so the missing-value check passes.
+    issues = F.array_compact(
+        F.array(F.when(future_failed, F.format_string(quality.FUTURE_DATES_MESSAGE, "future_date_count")))
+    )
+    return timeline.select(
+        "run_id",
+        "batch_id",
+        "status",
+        F.when(ran, F.col("appended")).otherwise(zero).alias("inserted"),
+        F.when(ran, ~future_failed).alias("dq_passed"),
+        F.when(ran, issues).alias("dq_issues"),
+        F.when(ran & F.col("retention_months").isNotNull(), F.col("removed")).alias("deleted"),
+        F.col("table_rows").cast("long").alias("table_rows"),
+    ).orderBy("k")
+

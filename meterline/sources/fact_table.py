@@ -1,12 +1,14 @@
-"""The usage fact table: Parquet, partitioned by the UTC month of the event time.
+"""The usage fact table: Parquet, partitioned by the UTC month and day of the event.
 
 Rows are the nine usage columns plus the event fingerprint. Lineage columns say
-which delivery line and which load wrote each row. Within a month, files are
-sorted by event type and start time, and carry a Parquet bloom filter on
+which delivery line and which load wrote each row. Within a day, files are
+sorted by event type and start time and carry a Parquet bloom filter on
 customer_id, so filters on time, type, month or customer skip data.
 
-The table is a catalog table over an explicit location, so appends, partition
-overwrites and the analytics views all go through Spark SQL.
+The table is a managed catalog table in a database whose location is the
+shared folder, so appends, partition overwrites, partition drops and the
+analytics views all go through Spark SQL, and dropping a partition removes its
+files.
 """
 
 from __future__ import annotations
@@ -16,12 +18,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import utc_month_start
-from meterline.schema import FACT_COLUMNS, LINEAGE_COLUMNS, PARTITION_COLUMN, USAGE_FIELDS
-from meterline.sources.workspace import new_name
+from meterline.functions.calendar import utc_date, utc_month_start
+from meterline.schema import (
+    DAY_PARTITION_COLUMN,
+    FACT_COLUMNS,
+    LINEAGE_COLUMNS,
+    PARTITION_COLUMN,
+    USAGE_FIELDS,
+)
+from meterline.sources.workspace import new_name, shared_root
 
-STORED_COLUMNS: tuple[str, ...] = FACT_COLUMNS + LINEAGE_COLUMNS + (PARTITION_COLUMN,)
-SORT_COLUMNS: tuple[str, ...] = (PARTITION_COLUMN, "event_type", "event_start_time")
+DATABASE = "meterline"
+PARTITION_COLUMNS: tuple[str, ...] = (PARTITION_COLUMN, DAY_PARTITION_COLUMN)
+DATA_COLUMNS: tuple[str, ...] = FACT_COLUMNS + LINEAGE_COLUMNS
+STORED_COLUMNS: tuple[str, ...] = DATA_COLUMNS + PARTITION_COLUMNS
+SORT_COLUMNS: tuple[str, ...] = PARTITION_COLUMNS + ("event_type", "event_start_time")
 
 
 def _ddl_columns() -> str:
@@ -32,6 +43,7 @@ def _ddl_columns() -> str:
         "source_line_no bigint",
         "load_id string",
         f"{PARTITION_COLUMN} date",
+        f"{DAY_PARTITION_COLUMN} date",
     ]
     return ", ".join(cols)
 
@@ -41,36 +53,41 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def ensure_database(spark: SparkSession, database: str = DATABASE) -> str:
+    """The database of fact tables, located in the shared folder."""
+    location = f"{shared_root(spark)}/meterline/warehouse"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    return database
+
+
+def _partition_spec(day: dt.date) -> str:
+    return (
+        f"{PARTITION_COLUMN} = DATE '{day.replace(day=1).isoformat()}', "
+        f"{DAY_PARTITION_COLUMN} = DATE '{day.isoformat()}'"
+    )
+
+
 class FactTable:
     """A handle on one stored fact table."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.location = location
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, location: str, name: str | None = None, existing: bool = False
-    ) -> "FactTable":
-        """Create the table at location if absent.
-
-        With existing=True the location already holds data written by an
-        earlier session, and its months are registered in the catalog.
-        """
+    def create(cls, spark: SparkSession, name: str | None = None, database: str = DATABASE) -> "FactTable":
+        """Create the table if absent and return a handle on it."""
         prepare_session(spark)
-        name = name or new_name("usage_fact")
+        qualified = f"{ensure_database(spark, database)}.{name or new_name('usage_fact')}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}' "
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns()}) USING parquet "
+            f"PARTITIONED BY ({PARTITION_COLUMN}, {DAY_PARTITION_COLUMN}) "
             "OPTIONS ('parquet.bloom.filter.enabled#customer_id' 'true')"
         )
-        if existing:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return cls(spark, name, location)
+        return cls(spark, qualified)
 
     def stored(self) -> DataFrame:
-        """All stored columns, lineage and partition column included."""
+        """All stored columns, lineage and partition columns included."""
         return self.spark.table(self.name)
 
     def rows(self) -> DataFrame:
@@ -78,35 +95,72 @@ class FactTable:
         return self.stored().select(*FACT_COLUMNS)
 
     def rows_with_month(self) -> DataFrame:
-        """Fact rows plus the partition column, for month-pruned reads."""
-        return self.stored().select(*FACT_COLUMNS, PARTITION_COLUMN)
+        """Fact rows plus the partition columns, for pruned reads."""
+        return self.stored().select(*FACT_COLUMNS, *PARTITION_COLUMNS)
 
-    def months(self) -> list[dt.date]:
-        """Months that hold data, from the catalog; no data is read."""
-        parts = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def days(self) -> list[dt.date]:
+        """Days that hold data, from the catalog; no data is read."""
         out = []
-        for row in parts:
-            value = row[0].split("=", 1)[1]
-            out.append(dt.date.fromisoformat(value))
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            spec = dict(part.split("=", 1) for part in row[0].split("/"))
+            out.append(dt.date.fromisoformat(spec[DAY_PARTITION_COLUMN]))
         return sorted(out)
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows that carry the fact and lineage columns."""
-        out = rows.withColumn(PARTITION_COLUMN, utc_month_start(F.col("event_start_time")))
-        out = out.select(*STORED_COLUMNS).sortWithinPartitions(*SORT_COLUMNS)
-        out.write.insertInto(self.name)
-
-    def replace_month(self, month: dt.date, rows: DataFrame | None) -> None:
-        """Overwrite one month with the given rows; None empties and removes it."""
-        data_columns = [c for c in STORED_COLUMNS if c != PARTITION_COLUMN]
-        if rows is None:
-            schema = self.stored().select(*data_columns).schema
-            rows = self.spark.createDataFrame([], schema)
-        view = new_name("month_rows")
-        rows.select(*data_columns).createOrReplaceTempView(view)
+    def months(self) -> list[dt.date]:
+        """Months that hold data, from the catalog."""
+        return sorted({d.replace(day=1) for d in self.days()})
+
+    def append(self, rows: DataFrame, bulk: bool = True) -> None:
+        """Append rows that carry the fact and lineage columns.
+
+        A bulk append is range-partitioned on (month, day, type, time) first,
+        so each task writes a contiguous, sorted slice of a few days rather
+        than every task writing a small file into every day. A single
+        delivery is small enough to be written as it comes.
+        """
+        ts = F.col("event_start_time")
+        out = rows.withColumn(PARTITION_COLUMN, utc_month_start(ts)).withColumn(
+            DAY_PARTITION_COLUMN, utc_date(ts)
+        )
+        out = out.select(*STORED_COLUMNS)
+        if bulk:
+            out = out.repartitionByRange(*SORT_COLUMNS)
+        out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
+
+    def replace_day(self, day: dt.date, rows: DataFrame) -> None:
+        """Overwrite one stored day with the given rows (data columns only)."""
+        view = new_name("day_rows")
+        rows.select(*DATA_COLUMNS).createOrReplaceTempView(view)
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name} "
-            f"PARTITION ({PARTITION_COLUMN} = DATE '{month.isoformat()}') "
-            f"SELECT {', '.join(data_columns)} FROM {view} SORT BY event_type, event_start_time"
+            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({_partition_spec(day)}) "
+            f"SELECT {', '.join(DATA_COLUMNS)} FROM {view} SORT BY event_type, event_start_time"
         )
         self.spark.catalog.dropTempView(view)
+
+    def drop_days(self, days: list[dt.date]) -> None:
+        """Remove whole days, files included, in one catalog command."""
+        if not days:
+            return
+        specs = ", ".join(f"PARTITION ({_partition_spec(day)})" for day in days)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+
+    def drop_months(self, months: list[dt.date]) -> None:
+        """Remove whole months, their folders included.
+
+        Under static partition overwrite (Spark's default), overwriting a month
+        with no rows deletes the month's folder; otherwise its days are dropped.
+        """
+        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        if mode.lower() != "static":
+            self.drop_days([d for d in self.days() if d.replace(day=1) in set(months)])
+            return
+        empty = self.spark.createDataFrame([], self.stored().select(*DATA_COLUMNS).schema)
+        view = new_name("no_rows")
+        empty.withColumn(DAY_PARTITION_COLUMN, F.lit(None).cast("date")).createOrReplaceTempView(view)
+        for month in months:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name} "
+                f"PARTITION ({PARTITION_COLUMN} = DATE '{month.isoformat()}', {DAY_PARTITION_COLUMN}) "
+                f"SELECT {', '.join(DATA_COLUMNS)}, {DAY_PARTITION_COLUMN} FROM {view}"
+            )
+        self.spark.catalog.dropTempView(view)
