@@ -35,6 +35,15 @@ STORED_COLUMNS: tuple[str, ...] = DATA_COLUMNS + PARTITION_COLUMNS
 SORT_COLUMNS: tuple[str, ...] = PARTITION_COLUMNS + ("event_type", "event_start_time")
 
 
+# A bloom filter on customer_id, sized by Parquet to the distinct values each
+# row group actually holds (adaptive), so small files stay small.
+BLOOM_OPTIONS = (
+    "'parquet.bloom.filter.enabled#customer_id' 'true', "
+    "'parquet.bloom.filter.adaptive.enabled' 'true', "
+    "'parquet.bloom.filter.candidates.number' '8'"
+)
+
+
 def _ddl_columns() -> str:
     cols = [f"{f.name} {f.dataType.simpleString()}" for f in USAGE_FIELDS]
     cols += [
@@ -82,7 +91,7 @@ class FactTable:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns()}) USING parquet "
             f"PARTITIONED BY ({PARTITION_COLUMN}, {DAY_PARTITION_COLUMN}) "
-            "OPTIONS ('parquet.bloom.filter.enabled#customer_id' 'true')"
+            f"OPTIONS ({BLOOM_OPTIONS})"
         )
         return cls(spark, qualified)
 
