@@ -1,0 +1,50 @@
+"""The set-based schedule replay equals running the job once per run."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from meterline.plans.replay import replay_schedule
+from meterline.plans.schedule import run_schedule
+from meterline.schema import FACT_COLUMNS
+from meterline.sources.fact_table import FactTable
+from tests.builders import batch, deliveries, record, ts
+
+
+def schedule(spark):
+    b1 = [record(1, i, 100 + i, f"2024-0{1 + i % 5}-1{i % 9}T0{i % 9}:00:00Z", "VOICE", 1 + i % 3, "0.5") for i in range(1, 30)]
+    b2 = [record(2, i, 200 + i, f"2024-0{2 + i % 6}-2{i % 8}T1{i % 9}:00:00Z", "DATA", 2, "1.25") for i in range(1, 25)]
+    b2 += [record(2, 100 + i, r[2], r[3].isoformat(), "VOICE", r[5], "0.5", duration=9.0) for i, r in enumerate(b1[:10])]
+    b3 = [record(3, 1, None, "2024-06-01T00:00:00Z", "SMS", 1, "0.1")]  # rejected: missing customer
+    b4 = [record(4, i, 400 + i, f"2024-12-0{1 + i % 8}T00:00:00Z", "SMS", 3, "0.01") for i in range(1, 12)]
+    batches = [
+        batch(1, "typed", "2024-07-01T00:00:00Z"),
+        batch(2, "typed", "2024-08-01T00:00:00Z"),
+        batch(3, "typed", "2024-08-15T00:00:00Z"),
+        batch(4, "typed", "2024-09-01T00:00:00Z"),
+    ]
+    runs = [
+        (10, 1, ts("2024-07-02T00:00:00Z"), None),
+        (11, 2, ts("2024-08-02T00:00:00Z"), 5),
+        (12, 3, ts("2024-08-16T00:00:00Z"), 1),
+        (13, 1, ts("2024-08-20T00:00:00Z"), None),
+        (14, 4, ts("2024-09-02T00:00:00Z"), 3),
+        (15, 1, ts("2024-09-03T00:00:00Z"), 6),
+        (16, 2, ts("2024-09-03T00:00:00Z"), None),
+    ]
+    return deliveries(spark, batches=batches, records=b1 + b2 + b3 + b4, runs=runs)
+
+
+def test_replay_equals_sequential_runs(spark):
+    d = schedule(spark)
+    sequential = FactTable.create(spark)
+    expected = [tuple(r) for r in run_schedule(sequential, d).orderBy("run_id").collect()]
+    replayed = FactTable.create(spark)
+    got = [tuple(r) for r in replay_schedule(replayed, d).orderBy("run_id").collect()]
+    assert got == expected
+    assert any(r[6] for r in expected if r[6] is not None)  # some run deleted rows
+    cols = list(FACT_COLUMNS)
+    left = sorted(tuple(r) for r in sequential.rows().select(*cols).collect())
+    right = sorted(tuple(r) for r in replayed.rows().select(*cols).collect())
+    assert left == right
+    assert sequential.rows().agg(F.count_distinct("event_uuid")).first()[0] == len(left)
