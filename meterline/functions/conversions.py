@@ -62,27 +62,28 @@ def to_month(text: Column) -> tuple[Column, Column]:
 
 
 def to_instant(text: Column) -> tuple[Column, Column]:
-    """An ISO-style time with a UTC offset, kept as the UTC instant."""
+    """An ISO-style time with a UTC offset, kept as the UTC instant.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
+    One regular expression validates the shape; the fixed-position parts are
+    then read with substrings, and the fraction and offset from the tail.
+    """
 
-    def number(i: int) -> Column:
-        return part(i).try_cast("int")
+    def at(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
 
     matched = text.rlike(TIMESTAMP_PATTERN)
-    year, month, day = number(1), number(2), number(3)
-    hour, minute, second = number(4), number(5), number(6)
-    seconds = F.concat(part(6), F.coalesce(F.nullif(part(7), F.lit("")), F.lit(".0"))).try_cast(
-        "decimal(8,6)"
-    )
-    zulu = part(8) == "Z"
-    offset_hours = F.coalesce(number(10), F.lit(0))
-    offset_minutes = F.coalesce(F.nullif(part(12), F.lit("")).try_cast("int"), F.lit(0))
-    sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = F.when(zulu, F.lit(0)).otherwise(sign * (offset_hours * 3600 + offset_minutes * 60))
+    year, month, day = at(1, 4), at(6, 2), at(9, 2)
+    hour, minute, second = at(12, 2), at(15, 2), at(18, 2)
+    tail = F.substring(text, 20, 16)
+    fraction = F.regexp_extract(tail, r"^(\.[0-9]{1,6})", 1)
+    zone = F.substring(tail, F.length(fraction) + 1, 8)
+    seconds = F.concat(F.substring(text, 18, 2), F.when(fraction == "", F.lit(".0")).otherwise(fraction))
+    offset_hours = F.when(zone == "Z", F.lit(0)).otherwise(F.substring(zone, 2, 2).try_cast("int"))
+    offset_minutes = F.when(F.length(zone) == 6, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_seconds = sign * (offset_hours * 3600 + offset_minutes * 60)
     local = F.call_function(
-        "try_make_timestamp", year, month, day, hour, minute, seconds, F.lit("UTC")
+        "try_make_timestamp", year, month, day, hour, minute, seconds.try_cast("decimal(8,6)"), F.lit("UTC")
     )
     value = F.timestamp_micros(
         F.unix_micros(local) - offset_seconds.cast("long") * F.lit(MICROS_PER_SECOND)

@@ -45,25 +45,22 @@ def _names_where(flags: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags.items()]))
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    """Add missing_fields, event_uuid and row_ok to rows that carry invalid_fields."""
-    missing = _names_where(
-        {
-            c: F.col(c).isNull() & ~F.array_contains(F.col("invalid_fields"), c)
-            for c in KEY_COLUMNS_IN_TABLE_ORDER
-        }
-    )
+KEY_COLUMNS_IN_TABLE_ORDER = tuple(c for c in USAGE_COLUMNS if c in KEY_COLUMNS)
+
+
+def _finish(df: DataFrame, missing: dict[str, Column]) -> DataFrame:
+    """Add missing_fields, event_uuid and row_ok to rows that carry invalid_fields.
+
+    missing gives, per fingerprint input, when it is NULL without being invalid.
+    """
     return (
-        df.withColumn("missing_fields", missing)
+        df.withColumn("missing_fields", _names_where(missing))
         .withColumn("event_uuid", fingerprint_of())
         .withColumn("row_ok", (F.size("invalid_fields") == 0) & (F.size("missing_fields") == 0))
         .select(*STAGED_COLUMNS)
     )
 
 
-KEY_COLUMNS_IN_TABLE_ORDER = tuple(c for c in USAGE_COLUMNS if c in KEY_COLUMNS)
-
-
 def stage_records(records: DataFrame) -> DataFrame:
     """Typed records as staged rows; over-long type or month values are invalid."""
     invalid = _names_where(
@@ -72,14 +69,20 @@ def stage_records(records: DataFrame) -> DataFrame:
             "month": F.length("month") > MAX_MONTH_CHARS,
         }
     )
-    return _finish(records.withColumn("invalid_fields", invalid))
+    # Over-long values are not NULL, so a NULL key is always a missing one.
+    missing = {c: F.col(c).isNull() for c in KEY_COLUMNS_IN_TABLE_ORDER}
+    return _finish(records.withColumn("invalid_fields", invalid), missing)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """batch_id, line_no, field_count, fields of every raw line."""
+    """batch_id, line_no, field_count, fields of every raw line.
+
+    The split is produced by a generator (explode of a one-element array), so
+    it runs once per line: later projections and pushed-down filters refer to
+    the generated column instead of repeating the regular expressions.
+    """
     return (
-        lines.select("batch_id", "line_no", "line")
-        .withColumn("fields", csv_fields(F.col("line")))
+        lines.select("batch_id", "line_no", "line", F.explode(F.array(csv_fields(F.col("line")))).alias("fields"))
         .withColumn("field_count", F.size("fields"))
         .select("batch_id", "line_no", "field_count", "fields", "line")
     )
@@ -102,8 +105,14 @@ def convert_fields(split: DataFrame) -> DataFrame:
 
 
 def stage_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines as staged rows: nine-field records, converted and checked."""
-    return _finish(convert_fields(split_lines(lines)))
+    """Raw lines as staged rows: nine-field records, converted and checked.
+
+    A converted value is NULL exactly when its field is empty or invalid, so a
+    fingerprint input is missing exactly when its field is empty.
+    """
+    positions = {name: i for i, name in enumerate(USAGE_COLUMNS)}
+    missing = {c: F.get(F.col("fields"), positions[c]) == "" for c in KEY_COLUMNS_IN_TABLE_ORDER}
+    return _finish(convert_fields(split_lines(lines)), missing)
 
 
 def line_profile(split: DataFrame) -> DataFrame:
