@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import utc_month_start
+from meterline.functions.calendar import utc_date, utc_month_start
 from meterline.operators.dedup import first_occurrences, not_stored
 from meterline.operators.staging import line_profile, split_lines, stage_lines, stage_records
 from meterline.schema import FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
@@ -109,6 +109,8 @@ def batch_status(inp: LoadInput) -> DataFrame:
         F.count_if(~F.col("row_ok")).alias("bad_rows"),
         F.min(utc_month_start(F.col("event_start_time"))).alias("first_month"),
         F.max(utc_month_start(F.col("event_start_time"))).alias("last_month"),
+        # Distinct UTC days of the batch: bounded by the calendar, not by rows.
+        F.array_sort(F.collect_set(utc_date(F.col("event_start_time")))).alias("days"),
     )
     staged = F.coalesce("staged_rows", F.lit(0)).cast("long")
     status = (
@@ -126,6 +128,7 @@ def batch_status(inp: LoadInput) -> DataFrame:
         F.when(F.col("passed"), staged).otherwise(F.lit(0).cast("long")).alias("staged"),
         "first_month",
         "last_month",
+        "days",
     )
 
 
@@ -140,22 +143,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def new_fact_rows(
-    table: FactTable,
-    candidates: DataFrame,
-    first_month: dt.date,
-    last_month: dt.date,
-    load_id: str,
-) -> DataFrame:
+def new_fact_rows(table: FactTable, candidates: DataFrame, days: list[dt.date], load_id: str) -> DataFrame:
     """First occurrences among candidates that the table does not hold yet.
 
     candidates are staged rows of accepted batches with delivered_at. Only the
-    table months between first_month and last_month are read.
+    stored days the candidates fall on are read. The keys already stored are
+    found with a semi join whose build side is the candidates' keys, so a small
+    delivery is broadcast against the table instead of the table being shuffled.
     """
     winners = first_occurrences(candidates)
-    touched = F.col("event_month").between(F.lit(first_month), F.lit(last_month))
-    stored = table.stored().where(touched).select("event_uuid")
-    return not_stored(winners, stored).select(
+    stored = table.stored().where(F.col("event_day").isin(days)).select("event_uuid")
+    already = stored.join(winners.select("event_uuid"), "event_uuid", "left_semi")
+    return not_stored(winners, already).select(
         *FACT_COLUMNS,
         F.col("batch_id").alias("source_batch_id"),
         F.col("line_no").alias("source_line_no"),
@@ -163,21 +162,23 @@ def new_fact_rows(
     )
 
 
-def appended_rows(table: FactTable, load_id: str, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """Rows a load wrote, found by its load_id within the months it touched."""
-    touched = F.col("event_month").between(F.lit(first_month), F.lit(last_month))
-    return table.stored().where(touched & (F.col("load_id") == load_id))
+def appended_rows(table: FactTable, load_id: str, days: list[dt.date]) -> DataFrame:
+    """Rows a load wrote, found by its load_id within the days it touched."""
+    return table.stored().where(F.col("event_day").isin(days) & (F.col("load_id") == load_id))
 
 
-def append_batch(
-    table: FactTable, staged: DataFrame, status: Row, load_id: str
-) -> None:
+def append_batch(table: FactTable, staged: DataFrame, status: Row, load_id: str) -> None:
     """Append the new events of one accepted batch under load_id."""
-    if status["status"] != LOADED or status["first_month"] is None:
+    if status["status"] != LOADED or not status["days"]:
         return
     candidates = staged.withColumn("delivered_at", F.lit(status["delivered_at"]))
-    rows = new_fact_rows(table, candidates, status["first_month"], status["last_month"], load_id)
-    table.append(rows, bulk=False)
+    table.append(new_fact_rows(table, candidates, list(status["days"]), load_id), bulk=False)
+
+
+def touched_days(status: DataFrame) -> list[dt.date]:
+    """Distinct days of the accepted batches (a calendar-bounded list)."""
+    rows = status.where(F.col("status") == LOADED).select(F.explode("days").alias("day")).distinct().collect()
+    return sorted(r["day"] for r in rows)
 
 
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:
@@ -190,14 +191,13 @@ def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFr
     load_id = load_id or uuid.uuid4().hex
     status = materialize(batch_status(inp), "load-status")
     accepted = status.where(F.col("status") == LOADED)
-    bounds = accepted.agg(F.min("first_month"), F.max("last_month")).first()
+    days = touched_days(status)
     inserted = None
-    if bounds[0] is not None:
-        first_month, last_month = bounds[0], bounds[1]
+    if days:
         candidates = inp.staged.join(accepted.select("batch_id", "delivered_at"), "batch_id")
-        table.append(new_fact_rows(table, candidates, first_month, last_month, load_id))
+        table.append(new_fact_rows(table, candidates, days, load_id))
         inserted = (
-            appended_rows(table, load_id, first_month, last_month)
+            appended_rows(table, load_id, days)
             .groupBy(F.col("source_batch_id").alias("batch_id"))
             .agg(F.count(F.lit(1)).alias("appended"))
         )
