@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from meterline.jobs import analytics, delivery_checks, loads, quality
+from meterline.jobs import analytics, inspection, loads, quality
 from meterline.jobs.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
 JOBS = {
-    "event_fingerprint": delivery_checks.event_fingerprint,
-    "fingerprint_text": delivery_checks.fingerprint_text,
+    "event_fingerprint": inspection.event_fingerprint,
+    "fingerprint_text": inspection.fingerprint_text,
     "fact_table_after_loads": loads.fact_table_after_loads,
     "typed_batch_load": loads.typed_batch_load,
     "replay_load_idempotence": loads.replay_load_idempotence,
-    "dedup_within_batch": delivery_checks.dedup_within_batch,
+    "dedup_within_batch": inspection.dedup_within_batch,
     "dedup_against_table": loads.dedup_against_table,
     "usage_distribution": analytics.usage_distribution,
     "publish_analytics_views": analytics.publish_analytics_views,
@@ -31,8 +31,8 @@ JOBS = {
     "retention_purge": quality.retention_purge,
     "clustered_layout": loads.clustered_layout,
     "retention_cutoff": quality.retention_cutoff,
-    "dq_missing_values_staged": delivery_checks.dq_missing_values_staged,
-    "duplicate_fingerprint_report": delivery_checks.duplicate_fingerprint_report,
+    "dq_missing_values_staged": inspection.dq_missing_values_staged,
+    "duplicate_fingerprint_report": inspection.duplicate_fingerprint_report,
     "discarded_corrections": loads.discarded_corrections,
 }
 
