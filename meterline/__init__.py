@@ -6,5 +6,3 @@ fingerprint, checks data quality, publishes usage views and enforces retention.
 Every step is a DataFrame / Spark SQL plan; nothing passes rows through the
 Python driver.
 """
-
-__all__ = ["schema"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.calendar import MICROS_PER_DAY
 from meterline.functions.fingerprint import fingerprint_of, fingerprint_text_of
 from meterline.jobs.common import DEFAULT_AS_OF, deliveries
 from meterline.operators import quality, staging
@@ -232,3 +233,38 @@ def dq_missing_values_staged(spark: SparkSession, folder: str, as_of: str = DEFA
     d = deliveries(spark, folder)
     records = d.records.join(d.typed_batches().select("batch_id"), "batch_id", "left_semi")
     return quality.missing_values_per_batch(records, as_of)
+
+
+# A delivery covers the week starting at its period_start.
+DELIVERY_PERIOD_DAYS = 7
+
+
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: hours it arrived after its week ended, and its off-week events.
+
+    early_events start before the file's week (late-arriving usage), future_events
+    start after the week ends; staged rows without a start time count in neither.
+    Typed and raw deliveries alike, whatever their validity.
+    """
+    d = deliveries(spark, folder)
+    staged = _all_staged(d).join(d.batches.select("batch_id", "period_start"), "batch_id")
+    week_end = F.timestamp_micros(
+        F.unix_micros("period_start") + F.lit(DELIVERY_PERIOD_DAYS * MICROS_PER_DAY)
+    )
+    counts = staged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count_if(F.col("event_start_time") < F.col("period_start")).alias("early_events"),
+        F.count_if(F.col("event_start_time") >= week_end).alias("future_events"),
+    )
+    micros_late = F.unix_micros("delivered_at") - F.unix_micros(week_end)
+    zero = F.lit(0).cast("long")
+    return d.batches.join(counts, "batch_id", "left").select(
+        "batch_id",
+        "delivered_as",
+        "period_start",
+        "delivered_at",
+        (micros_late / F.lit(3_600_000_000)).cast("decimal(12,2)").alias("hours_after_week"),
+        F.coalesce("staged", zero).alias("staged"),
+        F.coalesce("early_events", zero).alias("early_events"),
+        F.coalesce("future_events", zero).alias("future_events"),
+    )

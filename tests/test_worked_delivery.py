@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import as_instant
-from meterline.operators import analytics
 from meterline.operators.retention import cutoff_instant, purge
 from meterline.operators.staging import stage_lines
 from meterline.plans.loading import load, text_input, typed_input
