@@ -122,10 +122,11 @@ class FactTable:
     def append(self, rows: DataFrame, bulk: bool = True) -> None:
         """Append rows that carry the fact and lineage columns.
 
-        A bulk append is range-partitioned on (month, day, type, time) first,
-        so each task writes a contiguous, sorted slice of a few days rather
-        than every task writing a small file into every day. A single
-        delivery is small enough to be written as it comes.
+        A bulk append is rebalanced on (month, day) first: adaptive execution
+        places each day in one task, splits days that are too large and merges
+        small ones, so each file holds one slice of one day and no task holds a
+        hot day whole. A single delivery is small enough to be written as it
+        comes. Within a task, rows are sorted by day, event type and start time.
         """
         ts = F.col("event_start_time")
         out = rows.withColumn(PARTITION_COLUMN, utc_month_start(ts)).withColumn(
@@ -133,7 +134,7 @@ class FactTable:
         )
         out = out.select(*STORED_COLUMNS)
         if bulk:
-            out = out.repartitionByRange(*SORT_COLUMNS)
+            out = out.hint("rebalance", PARTITION_COLUMN, DAY_PARTITION_COLUMN)
         out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
 
     def replace_day(self, day: dt.date, rows: DataFrame) -> None:
