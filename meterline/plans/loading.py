@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import utc_date, utc_month_start
+from meterline.functions.calendar import utc_date
 from meterline.operators.dedup import first_occurrences, not_stored
 from meterline.operators.staging import line_profile, split_lines, stage_lines, stage_records
 from meterline.schema import FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
@@ -99,7 +99,7 @@ def delivery_input(deliveries: Deliveries, batches: DataFrame | None = None) ->
 
 
 def batch_status(inp: LoadInput) -> DataFrame:
-    """One row per batch: status, lines, malformed, staged and its month range.
+    """One row per batch: status, lines, malformed, staged and the days it touches.
 
     Status depends on the batch alone: preflight_failed, rejected (any staged
     row not ok) or loaded.
@@ -107,8 +107,6 @@ def batch_status(inp: LoadInput) -> DataFrame:
     counts = inp.staged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(~F.col("row_ok")).alias("bad_rows"),
-        F.min(utc_month_start(F.col("event_start_time"))).alias("first_month"),
-        F.max(utc_month_start(F.col("event_start_time"))).alias("last_month"),
         # Distinct UTC days of the batch: bounded by the calendar, not by rows.
         F.array_sort(F.collect_set(utc_date(F.col("event_start_time")))).alias("days"),
     )
@@ -126,8 +124,6 @@ def batch_status(inp: LoadInput) -> DataFrame:
         F.coalesce("lines", staged).alias("lines"),
         "malformed",
         F.when(F.col("passed"), staged).otherwise(F.lit(0).cast("long")).alias("staged"),
-        "first_month",
-        "last_month",
         "days",
     )
 
