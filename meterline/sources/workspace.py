@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +35,17 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 def new_name(prefix: str) -> str:
     """A unique catalog name for one run's table or view."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write df to a new folder under the shared root and read it back.
+
+    Cuts lineage at a copy that every executor can read, so a lost executor
+    costs no recomputation. The folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, purpose)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
