@@ -80,7 +80,7 @@ def telling_words(bigrams: list[str], factor: float) -> set[str]:
 def find_licences(
     docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """Adds `licences` to the rows of docs: licence and best similarity, sorted by licence.
+    """Adds `licences` to the rows of docs: similarity and licence of each distinct match.
 
     Of the templates that match a paragraph or line, the most similar one counts.
     A null text, or one without a notice, has none. All other columns stay.
@@ -112,19 +112,20 @@ def find_licences(
     likely = F.filter(parts, lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "))) <= longest)
     telling = F.lit(sorted(set().union(*(telling_words(bigrams, factor) for _, bigrams in table))))
     worded = F.filter(F.transform(likely, words_of), lambda words: F.arrays_overlap(words, telling))
-    matched = F.filter(F.transform(worded, lambda words: matching(bigrams_of(words))), lambda m: m["similarity"] >= similarity)
-    ordered = F.array_sort(F.transform(matched, lambda m: F.struct(m["licence"], -m["similarity"])))
-    best = F.filter(ordered, lambda m, i: (i == 0) | (F.get(ordered, i - 1)["licence"] != m["licence"]))
-    best = F.transform(best, lambda m: F.struct(m["licence"].alias("licence"), (-m["col2"]).alias("similarity")))
+    # Every step has an array of its own, so that no lambda computes an outer one again.
+    paired = F.transform(worded, bigrams_of)
+    matched = F.filter(F.transform(paired, matching), lambda m: m["similarity"] >= similarity)
+    best = F.array_sort(F.array_distinct(matched))
     return docs.withColumn("licences", best)
 
 
 def licence_report(docs: DataFrame) -> DataFrame:
     """Per row of docs: its number of licences, their identifiers, and the best similarity."""
     found = find_licences(docs.select("doc_id", "text"))
+    names = F.array_sort(F.array_distinct(F.transform("licences", lambda m: m["licence"])))
     return found.select(
         "doc_id",
-        F.size("licences").cast("long").alias("n_licences"),
-        F.array_join(F.transform("licences", lambda s: s["licence"]), ",").alias("licences"),
-        F.coalesce(F.array_max(F.transform("licences", lambda s: s["similarity"])), F.lit(0.0)).alias("similarity"),
+        F.size(names).cast("long").alias("n_licences"),
+        F.array_join(names, ",").alias("licences"),
+        F.coalesce(F.array_max("licences")["similarity"], F.lit(0.0)).alias("similarity"),
     )
