@@ -6,10 +6,13 @@ places: of all windows of the threshold length, each looks at its least-hashed s
 string of 32 bytes. Equal windows choose equal seeds, and neighbouring windows mostly
 choose the same one, so there is about one seed for every 180 bytes.
 
-1. Seeds that occur once drop out, with all windows that chose them.
-2. Windows that chose the same seed form one stretch of text. Equal stretches are
-   repeated as a whole.
-3. Where a shared seed stands in different stretches, each window is ranked by itself.
+Windows that chose the same seed form one stretch of text. In each round,
+
+1. stretches whose key occurs once drop out, with all their windows. The key is the seed
+   at first, and later the text that all windows of the stretch share;
+2. stretches with equal text are repeated as a whole;
+3. where a key stands in different stretches, these are cut into shorter ones, whose
+   windows share longer texts, down to single windows.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ CHUNK_BITS = 20
 CHUNK = 1 << CHUNK_BITS
 TEXT = ["text_a", "text_b"]
 TABLE_ROWS = 200_000
+# Windows in a stretch, round by round after the first.
+WIDTHS = (48, 8, 1)
+PLACE = [*TEXT, "base", "first", "last"]
+STRETCH = "text_a long, text_b long, base long, first long, last long, key long, whole long"
 
 
 def text_identity(text: Column) -> list[Column]:
@@ -50,7 +57,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """First and last window of each stretch, the hash of its seed and of its text."""
+    """Place of each seed, first and last window that chose it, hashes of seed and stretch."""
     width = window - SEED_BYTES + 1
     for start in range(0, len(data) - window + 1, CHUNK):
         codes = np.frombuffer(data, np.uint8)[start : start + CHUNK + window - 1]
@@ -62,8 +69,9 @@ def stretches(data: bytes, window: int) -> Iterator[tuple[np.ndarray, ...]]:
         chosen = sliding_least((seed_hashes & ~low) | seeds.astype(np.uint64), width)
         first = np.flatnonzero(np.diff(chosen, prepend=~chosen[:1]))
         last = np.append(first[1:], len(chosen)) - 1
-        seed = seed_hashes[(chosen[first] & low).astype(np.int64)]
-        yield first + start, last + start, seed.view(np.int64), hashes.of(first, last + window).view(np.int64)
+        seed = (chosen[first] & low).astype(np.int64)
+        whole = hashes.of(first, last + window).view(np.int64)
+        yield seed + start, first + start, last + start, seed_hashes[seed].view(np.int64), whole
 
 
 class Rows:
@@ -93,7 +101,7 @@ def find_stretches(texts: DataFrame, window: int) -> DataFrame:
     """All stretches of all texts (columns of TEXT and text)."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = Rows("first", "last", "seed", "whole")
+        rows = Rows("base", "first", "last", "key", "whole")
         for batch in batches:
             for a, b, text in zip(batch["text_a"], batch["text_b"], batch["text"]):
                 for found in stretches(text.encode("utf-8", "surrogatepass"), window):
@@ -103,52 +111,79 @@ def find_stretches(texts: DataFrame, window: int) -> DataFrame:
             yield rows.take()
 
     long_enough = texts.where(F.octet_length("text") >= window)
-    return long_enough.mapInPandas(scan, "text_a long, text_b long, first long, last long, seed long, whole long")
+    return long_enough.mapInPandas(scan, STRETCH)
 
 
-def rank_windows(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """The hash of every window in the places (first, last) of each text."""
+def cut_out(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """The bytes of each place, once, however many copies its text has."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = Rows("at", "rank")
         for batch in batches:
+            rows = []
             for a, b, text, ranges in zip(batch["text_a"], batch["text_b"], batch["text"], batch["ranges"]):
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                for first, last in ((r["first"], r["last"]) for r in ranges):
-                    codes = data[first : last + window]
-                    at = np.arange(last - first + 1)
-                    rows.add(a, b, at + first, SubstringHashes(codes).of(at, at + window).view(np.int64))
-                    if rows.size >= TABLE_ROWS:
-                        yield rows.take()
+                data = text.encode("utf-8", "surrogatepass")
+                rows += [(a, b, r["base"], r["first"], data[r["first"] : r["last"] + window]) for r in ranges]
+            yield pd.DataFrame(rows, columns=[*TEXT, "base", "start", "data"])
+
+    ranges = places.groupBy(*TEXT).agg(F.collect_list(F.struct("base", "first", "last")).alias("ranges"))
+    found = texts.join(ranges, TEXT).mapInPandas(scan, "text_a long, text_b long, base long, start long, data binary")
+    return found.dropDuplicates([*TEXT, "base", "start"])
+
+
+def cut_stretches(places: DataFrame, pieces: DataFrame, width: int, window: int) -> DataFrame:
+    """Stretches of at most width windows within the places, keyed by what their windows share.
+
+    They are cut at fixed distances from the seed, so copies are cut alike.
+    """
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = Rows("base", "first", "last", "key", "whole")
+        for batch in batches:
+            for a, b, base, first, last, start, data in batch.itertuples(index=False, name=None):
+                hashes = SubstringHashes(np.frombuffer(data, np.uint8))
+                # Cell c holds the windows that start c * width to (c + 1) * width - 1 bytes before the seed.
+                cell = np.arange((base - last) // width, (base - first) // width + 1)
+                low, high = base - (cell + 1) * width + 1, base - cell * width
+                key = hashes.of(high - start, low + window - start).view(np.int64)
+                low, high = np.maximum(low, first), np.minimum(high, last)
+                whole = hashes.of(low - start, high + window - start).view(np.int64)
+                rows.add(a, b, np.full(len(cell), base), low, high, key, whole)
+                if rows.size >= TABLE_ROWS:
+                    yield rows.take()
             yield rows.take()
 
-    ranges = places.groupBy(*TEXT).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return texts.join(ranges, TEXT).mapInPandas(scan, "text_a long, text_b long, at long, rank long")
+    # A place lies within one piece: the seed tells the piece, but for texts cut into chunks.
+    joined = places.join(pieces, [*TEXT, "base"]).where(
+        (F.col("first") >= F.col("start")) & (F.col("last") + window <= F.col("start") + F.octet_length("data"))
+    )
+    return joined.select(*PLACE, "start", "data").mapInPandas(scan, STRETCH)
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """Byte spans (start, end) of each distinct text that repeated windows cover."""
-    texts = docs.select(*text_identity(F.col("text")), "text")
-    every = stored(find_stretches(texts, window), "stretches")
-    seeds = every.groupBy("seed").agg(
+def settle(every: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of stretches that are repeated as a whole, and places where keys stand in others."""
+    keys = every.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")
     )
-    shared = stored(every.join(seeds.where("n > 1").select("seed", "mixed"), "seed"), "shared-stretches")
-    place = F.struct(*TEXT, "first", "last")
+    shared = stored(every.join(keys.where("n > 1").select("key", "mixed"), "key"), "shared-stretches")
     wholes = shared.groupBy("whole").agg(
-        F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(place).alias("place")
+        F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct(*PLACE)).alias("place")
     )
     wholes = stored(wholes, "stretch-counts")
     equal = shared.join(wholes.where("n > 1").select("whole"), "whole")
-    equal = equal.select(*TEXT, F.col("first").alias("start"), (F.col("last") + window).alias("end"))
-
+    spans = equal.select(*TEXT, F.col("first").alias("start"), (F.col("last") + window).alias("end"))
     # One of several equal stretches stands for all of them.
-    ranked = stored(rank_windows(texts, wholes.where("mixed").select("place.*"), window), "window-ranks")
-    spot = F.struct(*TEXT, "at")
-    again = ranked.groupBy("rank").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).where("one <> other")
-    single = ranked.join(again.select("rank"), "rank")
-    single = single.select(*TEXT, F.col("at").alias("start"), (F.col("at") + window).alias("end"))
-    return equal.union(single).distinct()
+    return spans, wholes.where("mixed").select("place.*")
+
+
+def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+    """Byte spans (start, end) of each distinct text that repeated windows cover."""
+    texts = docs.select(*text_identity(F.col("text")), "text")
+    spans, places = settle(stored(find_stretches(texts, window), "stretches"), window)
+    pieces = stored(cut_out(texts, places, window), "pieces")
+    for width in WIDTHS:
+        more, places = settle(stored(cut_stretches(places, pieces, width, window), "stretches"), window)
+        spans = spans.union(more)
+    return spans.distinct()
 
 
 def without_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
