@@ -34,7 +34,10 @@ NAME_PART = re.compile("[a-z]+")
 
 @dataclass
 class Block:
-    """A leaf block: its text, the names above it, and whether a label marks it."""
+    """A leaf block: its text, the names above it, and whether a label marks it.
+
+    Names are tags and the words of classes, ids and roles; <nav> and class="nav" are alike.
+    """
 
     names: frozenset[str]
     kept: bool
@@ -67,7 +70,7 @@ class BlockReader(HTMLParser):
         words = NAME_PART.findall(f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower())
         above = self.open[-1][1] if self.open else frozenset()
         kept = "keep" in given or bool(self.open and self.open[-1][2])
-        self.open.append((tag, above | {f"tag:{tag}", *(f"name:{w}" for w in words)}, kept))
+        self.open.append((tag, above | {tag, *words}, kept))
 
     def _close_open(self, tags: set[str]) -> None:
         """End elements that cannot hold the new one."""

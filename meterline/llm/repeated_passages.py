@@ -180,7 +180,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.select(*text_identity(F.col("text")), "text")
     spans, places = settle(stored(find_stretches(texts, window), "stretches"), window)
     pieces = stored(cut_out(texts, places, window), "pieces")
-    for width in WIDTHS:
+    for width in (width for width in WIDTHS if width <= window - SEED_BYTES):
         more, places = settle(stored(cut_stretches(places, pieces, width, window), "stretches"), window)
         spans = spans.union(more)
     return spans.distinct()
@@ -191,7 +191,7 @@ def without_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
 
     A byte goes if a string of `window` bytes that covers it also starts anywhere else in
     the corpus, in the same text or another; all copies go, and texts are judged as given.
-    Null texts count as empty. Texts shorter than window stay whole.
+    Null texts count as empty. Texts shorter than window stay whole. window must exceed 32.
     """
     filled = docs.withColumn("filled", F.coalesce("text", F.lit("")))
     spans = repeated_spans(filled.select(F.col("filled").alias("text")), window)

@@ -91,10 +91,14 @@ def fit_ratio(labelled: DataFrame) -> list[float]:
     pairs = labelled.where(F.length("string") > 1).select("string", "random", at.alias("at"))
     code = lambda at: F.ascii(F.substring(F.col("string"), at, F.lit(1)))
     counted = pairs.groupBy("random", code(F.col("at")).alias("a"), code(F.col("at") + 1).alias("b")).count()
-    keys = [ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"]
-    # Prior counts: a random string may hold any key character next.
-    counts = {True: np.full((SYMBOLS, SYMBOLS), 1e-3), False: np.full((SYMBOLS, SYMBOLS), 0.05)}
+    upper, lower, digits = (list(range(ord(a), ord(b) + 1)) for a, b in ("AZ", "az", "09"))
+    keys = upper + lower + digits + [ord(c) for c in "+/_-"]
+    # Prior counts: in random strings any key character may follow; in identifiers a
+    # lower-case letter mostly follows a letter, and a digit a digit.
+    counts = {True: np.full((SYMBOLS, SYMBOLS), 1e-3), False: np.full((SYMBOLS, SYMBOLS), 2e-3)}
     counts[True][np.ix_(keys, keys)] = 5.0
+    counts[False][np.ix_(upper + lower, lower)] = 1.0
+    counts[False][np.ix_(digits, digits)] = 1.0
     for row in counted.collect():
         if row["a"] < SYMBOLS and row["b"] < SYMBOLS:
             counts[row["random"]][row["a"], row["b"]] += row["count"]
