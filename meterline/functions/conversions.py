@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from meterline.functions.calendar import MICROS_PER_SECOND
 from meterline.schema import MAX_EVENT_TYPE_CHARS, MAX_MONTH_CHARS
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Date, 'T' or space, time, optional 1-6 fraction digits, then Z, +HH or +HH:MM.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Date, 'T' or space, time, optional 1-6 fraction digits, then Z, +HH, +HH:MM or -HH:MM.
+# \z, unlike $, does not match before a final line break.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.[0-9]{1,6})?(Z|([+-])([0-9]{2})(:([0-9]{2}))?)$"
+    r"(\.[0-9]{1,6})?(Z|\+[0-9]{2}|[+-][0-9]{2}:[0-9]{2})\z"
 )
-MAX_OFFSET_HOURS = 18
+MAX_OFFSET_HOURS = 23
 
 
 def _present(text: Column) -> Column:

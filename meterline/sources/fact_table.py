@@ -138,14 +138,28 @@ class FactTable:
         out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
 
     def replace_day(self, day: dt.date, rows: DataFrame) -> None:
-        """Overwrite one stored day with the given rows (data columns only)."""
+        """Overwrite one stored day with the given rows (data columns only).
+
+        The day's old files go only once the new ones are complete, which is how Spark
+        overwrites partitions that the written rows name, so a failed write loses nothing.
+        """
+        if rows.isEmpty():
+            self.drop_days([day])
+            return
         view = new_name("day_rows")
         rows.select(*DATA_COLUMNS).createOrReplaceTempView(view)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({_partition_spec(day)}) "
-            f"SELECT {', '.join(DATA_COLUMNS)} FROM {view} SORT BY event_type, event_start_time"
-        )
-        self.spark.catalog.dropTempView(view)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode, "static")
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({', '.join(PARTITION_COLUMNS)}) "
+                f"SELECT {', '.join(DATA_COLUMNS)}, DATE '{day.replace(day=1).isoformat()}', DATE '{day.isoformat()}' "
+                f"FROM {view} SORT BY event_type, event_start_time"
+            )
+        finally:
+            self.spark.conf.set(mode, before)
+            self.spark.catalog.dropTempView(view)
 
     def drop_days(self, days: list[dt.date]) -> None:
         """Remove whole days, files included, in one catalog command."""

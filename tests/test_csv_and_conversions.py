@@ -87,6 +87,20 @@ def test_times_with_offsets_become_utc_instants(spark):
     ]
 
 
+def test_a_final_line_break_does_not_convert(spark):
+    assert _convert(spark, conv.to_int, ["5\r", "5\n", "5"]) == [(None, False), (None, False), (5, True)]
+    assert _convert(spark, conv.to_double, ["5.0\n"]) == [(None, False)]
+    assert _convert(spark, conv.to_charge, ["5.0\r"]) == [(None, False)]
+
+
+def test_offsets(spark):
+    at = "2026-04-01 10:00:00"
+    zones = ["+19:00", "-23:30", "-05", "+24:00", "+00\n", "Z\r"]
+    _, ok = conv.to_instant(F.col("s"))
+    df = spark.createDataFrame([(at + zone,) for zone in zones], "s string")
+    assert [r["ok"] for r in df.select(ok.alias("ok")).collect()] == [True, True, False, False, False, False]
+
+
 def test_bounded_text(spark):
     assert _convert(spark, conv.to_month, ["2024-01", "2024-01-15", ""]) == [
         ("2024-01", True), (None, False), (None, True)

@@ -62,7 +62,7 @@ def _time(s):
     offset = 0
     if m.group(8) != "Z":
         oh, om = int(m.group(10)), int(m.group(12) or 0)
-        if oh > 18 or om > 59:
+        if oh > 23 or om > 59 or (m.group(9) == "-" and not m.group(11)):
             raise ValueError
         offset = (1 if m.group(9) == "+" else -1) * (oh * 3600 + om * 60)
     return local - dt.timedelta(seconds=offset)
