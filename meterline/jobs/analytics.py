@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.jobs.common import DEFAULT_AS_OF, DEFAULT_RETENTION_MONTHS, text_fact, typed_fact
+from meterline.jobs.common import DEFAULT_AS_OF, DEFAULT_RETENTION_MONTHS, text_events, typed_events, typed_fact
 from meterline.operators import analytics
 from meterline.operators.retention import cutoff_instant, purge
 from meterline.plans.views import USAGE_DISTRIBUTION_VIEW, publish_views
@@ -12,32 +12,27 @@ from meterline.plans.views import USAGE_DISTRIBUTION_VIEW, publish_views
 
 def usage_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Usage and distinct customers per service type and rate plan over the fact table."""
-    table, _ = typed_fact(spark, folder)
-    return analytics.usage_distribution(table.rows())
+    return analytics.usage_distribution(typed_events(spark, folder))
 
 
 def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Usage and distinct customers per supplied billing month and service type."""
-    table, _ = typed_fact(spark, folder)
-    return analytics.monthly_trends(table.rows())
+    return analytics.monthly_trends(typed_events(spark, folder))
 
 
 def monthly_trends_by_event_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly usage by the UTC month of the event time, to expose label drift."""
-    table, _ = typed_fact(spark, folder)
-    return analytics.monthly_trends_by_event_month(table.rows())
+    return analytics.monthly_trends_by_event_month(typed_events(spark, folder))
 
 
 def approx_usage_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Usage distribution with HyperLogLog++ estimates of distinct customers."""
-    table, _ = typed_fact(spark, folder)
-    return analytics.usage_distribution(table.rows(), approximate=True)
+    return analytics.usage_distribution(typed_events(spark, folder), approximate=True)
 
 
 def approx_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trends with HyperLogLog++ estimates of distinct customers."""
-    table, _ = typed_fact(spark, folder)
-    return analytics.monthly_trends(table.rows(), approximate=True)
+    return analytics.monthly_trends(typed_events(spark, folder), approximate=True)
 
 
 def publish_analytics_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,5 +72,4 @@ def monthly_trends_after_retention(
 
 def usage_distribution_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Usage distribution over the table loaded from the raw CSV deliveries alone."""
-    table, _ = text_fact(spark, folder)
-    return analytics.usage_distribution(table.rows())
+    return analytics.usage_distribution(text_events(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans.loading import load, text_input, typed_input
+from meterline.plans.loading import accepted_events, load, text_input, typed_input
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.fact_table import FactTable
 
@@ -29,6 +29,16 @@ def typed_fact(spark: SparkSession, folder: str) -> tuple[FactTable, DataFrame]:
     return table, report
 
 
+def typed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows a fact table holds after every typed delivery is loaded, without storing it."""
+    return accepted_events(typed_input(deliveries(spark, folder)))
+
+
+def text_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows a fact table holds after every raw CSV delivery is loaded, without storing it."""
+    return accepted_events(text_input(deliveries(spark, folder)).parsed())
+
+
 def text_fact(spark: SparkSession, folder: str) -> tuple[FactTable, DataFrame]:
     """A fresh fact table loaded with every raw CSV delivery, and the load report."""
     table = new_fact_table(spark)

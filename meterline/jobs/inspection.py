@@ -13,6 +13,7 @@ from meterline.operators.analytics import APPROX_RSD
 from meterline.operators.dedup import within_batch_survivors
 from meterline.schema import CSV_FIELD_COUNT, KEY_COLUMNS, USAGE_COLUMNS
 from meterline.sources.deliveries import Deliveries
+from meterline.sources.fact_table import quarantined
 
 
 def event_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +96,9 @@ def typed_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_failure_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw field value that failed conversion, with its original text."""
+    """Every raw field value that failed conversion, from the quarantine table it is written to."""
     converted = staging.convert_fields(staging.split_lines(deliveries(spark, folder).lines))
-    return staging.conversion_failures(converted)
+    return quarantined(staging.conversion_failures(converted), "rejected_values")
 
 
 def empty_field_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +142,8 @@ def fingerprint_null_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged record that would make its delivery fail, with the columns at fault."""
-    return staging.quarantine(_all_staged(deliveries(spark, folder)))
+    """Every staged record that would make its delivery fail, from the quarantine table it is written to."""
+    return quarantined(staging.quarantine(_all_staged(deliveries(spark, folder))), "rejected_records")
 
 
 def failed_batch_report(spark: SparkSession, folder: str) -> DataFrame:

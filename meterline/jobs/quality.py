@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import as_instant
-from meterline.jobs.common import DEFAULT_AS_OF, DEFAULT_RETENTION_MONTHS, deliveries, typed_fact
+from meterline.jobs.common import DEFAULT_AS_OF, DEFAULT_RETENTION_MONTHS, deliveries, typed_events, typed_fact
 from meterline.operators import quality
 from meterline.operators.retention import cutoff_column, cutoff_instant, expired_rows as expired, purge
 from meterline.plans.schedule import check_quality
@@ -14,14 +14,12 @@ from meterline.plans.schedule import check_quality
 
 def recent_window_rows(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Stored events of the last day before the clock."""
-    table, _ = typed_fact(spark, folder)
-    return quality.recent_rows(table.rows(), as_of).select("event_uuid", "event_start_time")
+    return quality.recent_rows(typed_events(spark, folder), as_of).select("event_uuid", "event_start_time")
 
 
 def future_dated_rows(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Stored events that start after the clock."""
-    table, _ = typed_fact(spark, folder)
-    return quality.future_rows(table.rows(), as_of).select("event_uuid", "event_start_time")
+    return quality.future_rows(typed_events(spark, folder), as_of).select("event_uuid", "event_start_time")
 
 
 def expired_rows(
@@ -31,8 +29,7 @@ def expired_rows(
     months: int = DEFAULT_RETENTION_MONTHS,
 ) -> DataFrame:
     """Stored events older than the retention period: what a retention run deletes."""
-    table, _ = typed_fact(spark, folder)
-    return expired(table.rows(), cutoff_instant(as_of, months)).select("event_uuid", "event_start_time")
+    return expired(typed_events(spark, folder), cutoff_instant(as_of, months)).select("event_uuid", "event_start_time")
 
 
 def retention_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,14 +45,12 @@ def retention_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_missing_values(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Missing customer, time and type values among stored events of the last day."""
-    table, _ = typed_fact(spark, folder)
-    return quality.missing_values(table.rows(), as_of)
+    return quality.missing_values(typed_events(spark, folder), as_of)
 
 
 def dq_future_dates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Number of stored events that start after the clock."""
-    table, _ = typed_fact(spark, folder)
-    return quality.future_dates(table.rows(), as_of)
+    return quality.future_dates(typed_events(spark, folder), as_of)
 
 
 def data_quality_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Staging: deliveries turned into typed rows with their faults marked.
 
 Both delivery forms end in the same staged shape: batch_id, line_no, the nine
-usage columns, invalid_fields (values that broke a type or length rule),
+usage columns, field_count, invalid_fields (values that broke a type or length rule),
 missing_fields (fingerprint inputs that are NULL), event_uuid and row_ok. A
 batch loads only when all of its staged rows are ok.
 """
@@ -24,7 +24,7 @@ from meterline.schema import (
 )
 
 STAGED_COLUMNS: tuple[str, ...] = (
-    ("batch_id", "line_no") + USAGE_COLUMNS + ("invalid_fields", "missing_fields", "event_uuid", "row_ok")
+    ("batch_id", "line_no") + USAGE_COLUMNS + ("field_count", "invalid_fields", "missing_fields", "event_uuid", "row_ok")
 )
 
 _CONVERTERS = {
@@ -71,7 +71,8 @@ def stage_records(records: DataFrame) -> DataFrame:
     )
     # Over-long values are not NULL, so a NULL key is always a missing one.
     missing = {c: F.col(c).isNull() for c in KEY_COLUMNS_IN_TABLE_ORDER}
-    return _finish(records.withColumn("invalid_fields", invalid), missing)
+    whole = records.withColumn("field_count", F.lit(CSV_FIELD_COUNT))
+    return _finish(whole.withColumn("invalid_fields", invalid), missing)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -90,29 +91,43 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def convert_fields(split: DataFrame) -> DataFrame:
     """Nine-field lines converted to the usage types, with invalid_fields."""
-    nine = split.where(F.col("field_count") == CSV_FIELD_COUNT)
+    return _converted(split.where(F.col("field_count") == CSV_FIELD_COUNT))
+
+
+def _converted(split: DataFrame) -> DataFrame:
     values, oks = {}, {}
     for i, name in enumerate(USAGE_COLUMNS):
         values[name], oks[name] = _CONVERTERS[name](F.get(F.col("fields"), i))
     invalid = _names_where({name: ~ok for name, ok in oks.items()})
-    return nine.select(
+    return split.select(
         "batch_id",
         "line_no",
         *[values[name].alias(name) for name in USAGE_COLUMNS],
         invalid.alias("invalid_fields"),
         "fields",
+        "field_count",
     )
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines as staged rows: nine-field records, converted and checked.
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line in the staged shape; only those of nine fields are staged rows.
 
     A converted value is NULL exactly when its field is empty or invalid, so a
     fingerprint input is missing exactly when its field is empty.
     """
     positions = {name: i for i, name in enumerate(USAGE_COLUMNS)}
     missing = {c: F.get(F.col("fields"), positions[c]) == "" for c in KEY_COLUMNS_IN_TABLE_ORDER}
-    return _finish(convert_fields(split_lines(lines)), missing)
+    return _finish(_converted(split_lines(lines)), missing)
+
+
+def staged_rows(checked: DataFrame) -> DataFrame:
+    """Checked lines without the malformed ones."""
+    return checked.where(F.col("field_count") == CSV_FIELD_COUNT)
+
+
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines as staged rows: nine-field records, converted and checked."""
+    return staged_rows(check_lines(lines))
 
 
 def line_profile(split: DataFrame) -> DataFrame:

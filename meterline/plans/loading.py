@@ -8,8 +8,9 @@ dropped, and the rest is appended in one write. Because validity depends only
 on the batch itself and stored rows never change, this gives exactly the table
 that loading the batches one by one in delivery order gives.
 
-Only the months the accepted rows fall in are read from the table, so an
-incremental load costs in proportion to the batch, not to the table.
+Lines are parsed once and deduplicated once: both results are written to the
+shared folder for the length of the load. Only the months the accepted rows
+fall in are read from the table.
 """
 
 from __future__ import annotations
@@ -17,139 +18,127 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import utc_date
+from meterline.functions.calendar import utc_month_start
 from meterline.operators.dedup import first_occurrences, not_stored
-from meterline.operators.staging import line_profile, split_lines, stage_lines, stage_records
-from meterline.schema import FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
+from meterline.operators.staging import check_lines, preflight, stage_records, staged_rows
+from meterline.schema import CSV_FIELD_COUNT, FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.fact_table import FactTable
-from meterline.sources.workspace import new_location
-
-REPORT_COLUMNS = (
-    "batch_id",
-    "delivered_as",
-    "delivered_at",
-    "status",
-    "lines",
-    "malformed",
-    "staged",
-    "inserted",
-    "duplicates",
-)
+from meterline.sources.workspace import scratch, stored, written
 
 
 @dataclass(frozen=True)
 class LoadInput:
-    """Staged rows of some batches, and one row per batch to load.
-
-    batches carries batch_id, delivered_as, delivered_at, lines, malformed and
-    passed (the preflight verdict; always true for typed batches).
-    """
+    """Manifest rows of the batches to load, and their checked lines by form of delivery."""
 
-    staged: DataFrame
     batches: DataFrame
+    typed: DataFrame | None = None
+    text: DataFrame | None = None
 
-    def union(self, other: "LoadInput") -> "LoadInput":
-        return LoadInput(
-            self.staged.unionByName(other.staged), self.batches.unionByName(other.batches)
-        )
+    @property
+    def parts(self) -> list[DataFrame]:
+        return [part for part in (self.typed, self.text) if part is not None]
+
+    @property
+    def staged(self) -> DataFrame:
+        """Staged rows of all batches."""
+        return staged_rows(reduce(DataFrame.unionByName, self.parts))
+
+    def parsed(self) -> "LoadInput":
+        """The same input with its raw lines parsed and stored, for plans that read them repeatedly."""
+        return self if self.text is None else LoadInput(self.batches, self.typed, stored(self.text, "parsed-lines"))
 
 
 def typed_input(deliveries: Deliveries, batches: DataFrame | None = None) -> LoadInput:
     """Typed deliveries: their records are the staged rows."""
     chosen = deliveries.typed_batches() if batches is None else batches
-    staged = stage_records(deliveries.records.join(chosen.select("batch_id"), "batch_id", "left_semi"))
-    info = chosen.select(
-        "batch_id",
-        "delivered_as",
-        "delivered_at",
-        F.lit(None).cast("long").alias("lines"),
-        F.lit(0).cast("long").alias("malformed"),
-        F.lit(True).alias("passed"),
-    )
-    return LoadInput(staged, info)
+    records = deliveries.records.join(chosen.select("batch_id"), "batch_id", "left_semi")
+    return LoadInput(chosen, typed=stage_records(records))
 
 
 def text_input(deliveries: Deliveries, batches: DataFrame | None = None) -> LoadInput:
-    """Raw CSV deliveries: nine-field records converted; preflight per file."""
+    """Raw CSV deliveries: every line split, converted and checked."""
     chosen = deliveries.text_batches() if batches is None else batches
     lines = deliveries.lines.join(chosen.select("batch_id"), "batch_id", "left_semi")
-    profile = line_profile(split_lines(lines))
-    info = chosen.join(profile, "batch_id", "left").select(
-        "batch_id",
-        "delivered_as",
-        "delivered_at",
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        F.coalesce("malformed", F.lit(0)).cast("long").alias("malformed"),
-        F.coalesce("passed", F.lit(True)).alias("passed"),
-    )
-    return LoadInput(stage_lines(lines), info)
+    return LoadInput(chosen, text=check_lines(lines))
 
 
 def delivery_input(deliveries: Deliveries, batches: DataFrame | None = None) -> LoadInput:
     """Typed and text deliveries together."""
     chosen = deliveries.batches if batches is None else batches
-    typed = chosen.where("delivered_as = 'typed'")
-    text = chosen.where("delivered_as = 'text'")
-    return typed_input(deliveries, typed).union(text_input(deliveries, text))
+    typed = typed_input(deliveries, chosen.where("delivered_as = 'typed'"))
+    text = text_input(deliveries, chosen.where("delivered_as = 'text'"))
+    return LoadInput(chosen, typed.typed, text.text)
 
 
-def batch_status(inp: LoadInput) -> DataFrame:
-    """One row per batch: status, lines, malformed, staged and the days it touches.
+def batch_status(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """One row per batch: status, lines, malformed, staged and the months it touches.
 
     Status depends on the batch alone: preflight_failed, rejected (any staged
     row not ok) or loaded.
     """
-    counts = inp.staged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(~F.col("row_ok")).alias("bad_rows"),
-        # Distinct UTC days of the batch: bounded by the calendar, not by rows.
-        F.array_sort(F.collect_set(utc_date(F.col("event_start_time")))).alias("days"),
+    whole = F.col("field_count") == CSV_FIELD_COUNT
+    counts = lines.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~whole).alias("malformed"),
+        F.count_if(whole & ~F.col("row_ok")).alias("bad_rows"),
+        # Distinct UTC months of the batch: bounded by the calendar, not by rows.
+        F.array_sort(F.collect_set(F.when(whole, utc_month_start(F.col("event_start_time"))))).alias("months"),
     )
-    staged = F.coalesce("staged_rows", F.lit(0)).cast("long")
+    text = batches.where("delivered_as = 'text'").select("batch_id")
+    checks = preflight(lines.join(text, "batch_id", "left_semi"))
+    passed = F.coalesce("passed", F.lit(True))
+    zero = F.lit(0).cast("long")
     status = (
-        F.when(~F.col("passed"), F.lit(PREFLIGHT_FAILED))
-        .when(F.coalesce("bad_rows", F.lit(0)) > 0, F.lit(REJECTED))
+        F.when(~passed, F.lit(PREFLIGHT_FAILED))
+        .when(F.coalesce("bad_rows", zero) > 0, F.lit(REJECTED))
         .otherwise(F.lit(LOADED))
     )
-    return inp.batches.join(counts, "batch_id", "left").select(
+    return batches.join(counts, "batch_id", "left").join(checks, "batch_id", "left").select(
         "batch_id",
         "delivered_as",
         "delivered_at",
         status.alias("status"),
-        F.coalesce("lines", staged).alias("lines"),
-        "malformed",
-        F.when(F.col("passed"), staged).otherwise(F.lit(0).cast("long")).alias("staged"),
-        "days",
+        F.coalesce("lines", zero).alias("lines"),
+        F.coalesce("malformed", zero).alias("malformed"),
+        F.when(passed, F.coalesce(F.col("lines") - F.col("malformed"), zero)).otherwise(zero).alias("staged"),
+        "months",
     )
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate result to the shared folder and read it back.
+def failing_batches(inp: LoadInput) -> DataFrame:
+    """batch_id of every batch that is rejected or fails preflight."""
+    failing = inp.staged.where(~F.col("row_ok")).select("batch_id")
+    if inp.text is not None:
+        failing = failing.union(preflight(inp.text).where(~F.col("passed")).select("batch_id"))
+    return failing.distinct()
 
-    This cuts lineage and pins the result, so later writes to the fact table
-    cannot change it.
-    """
-    path = new_location(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+def accepted_rows(inp: LoadInput) -> DataFrame:
+    """Staged rows of the batches that load, with delivered_at."""
+    arrivals = inp.batches.select("batch_id", "delivered_at")
+    return inp.staged.join(failing_batches(inp), "batch_id", "left_anti").join(arrivals, "batch_id")
+
+
+def accepted_events(inp: LoadInput) -> DataFrame:
+    """The rows that loading inp leaves in an empty table, computed without storing a table."""
+    return first_occurrences(accepted_rows(inp))
 
 
-def new_fact_rows(table: FactTable, candidates: DataFrame, days: list[dt.date], load_id: str) -> DataFrame:
-    """First occurrences among candidates that the table does not hold yet.
+def new_fact_rows(table: FactTable, winners: DataFrame, months: list[dt.date], load_id: str) -> DataFrame:
+    """Those of winners (one row per fingerprint) that the table does not hold yet.
 
-    candidates are staged rows of accepted batches with delivered_at. Only the
-    stored days the candidates fall on are read. The keys already stored are
-    found with a semi join whose build side is the candidates' keys, so a small
-    delivery is broadcast against the table instead of the table being shuffled.
+    Only the given months are read. The keys already stored are found with a semi
+    join whose build side is the winners' keys, so a small delivery is broadcast
+    against the table instead of the table being shuffled.
     """
-    winners = first_occurrences(candidates)
-    stored = table.stored().where(F.col("event_day").isin(days)).select("event_uuid")
-    already = stored.join(winners.select("event_uuid"), "event_uuid", "left_semi")
+    keys = table.stored().where(F.col("event_month").isin(months)).select("event_uuid")
+    already = keys.join(winners.select("event_uuid"), "event_uuid", "left_semi")
     return not_stored(winners, already).select(
         *FACT_COLUMNS,
         F.col("batch_id").alias("source_batch_id"),
@@ -158,58 +147,46 @@ def new_fact_rows(table: FactTable, candidates: DataFrame, days: list[dt.date],
     )
 
 
-def appended_rows(table: FactTable, load_id: str, days: list[dt.date]) -> DataFrame:
-    """Rows a load wrote, found by its load_id within the days it touched."""
-    return table.stored().where(F.col("event_day").isin(days) & (F.col("load_id") == load_id))
+def appended_per_batch(table: FactTable, load_id: str, months: list[dt.date]) -> DataFrame:
+    """Rows that a load wrote per batch, found by its load_id within the months it touched."""
+    mine = table.stored().where(F.col("event_month").isin(months) & (F.col("load_id") == load_id))
+    return mine.groupBy(F.col("source_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("appended"))
 
 
-def append_batch(table: FactTable, staged: DataFrame, status: Row, load_id: str) -> None:
-    """Append the new events of one accepted batch under load_id."""
-    if status["status"] != LOADED or not status["days"]:
-        return
-    candidates = staged.withColumn("delivered_at", F.lit(status["delivered_at"]))
-    table.append(new_fact_rows(table, candidates, list(status["days"]), load_id), bulk=False)
-
-
-def touched_days(status: DataFrame) -> list[dt.date]:
-    """Distinct days of the accepted batches (a calendar-bounded list)."""
-    rows = status.where(F.col("status") == LOADED).select(F.explode("days").alias("day")).distinct().collect()
-    return sorted(r["day"] for r in rows)
+def touched_months(status: DataFrame) -> list[dt.date]:
+    """Distinct months of the accepted batches (a calendar-bounded list)."""
+    rows = status.where(F.col("status") == LOADED).select(F.explode("months").alias("month")).distinct().collect()
+    return sorted(r["month"] for r in rows)
 
 
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:
     """Load the batches of inp into table; returns the per-batch load report.
 
-    The report is written before the method returns, so later loads or
-    retention runs do not change it.
+    The report is written before the method returns, so later loads or retention
+    do not change it. A repeated load under the same load_id counts what all its
+    attempts appended.
     """
-    spark = table.spark
     load_id = load_id or uuid.uuid4().hex
-    status = materialize(batch_status(inp), "load-status")
-    accepted = status.where(F.col("status") == LOADED)
-    days = touched_days(status)
-    inserted = None
-    if days:
-        candidates = inp.staged.join(accepted.select("batch_id", "delivered_at"), "batch_id")
-        table.append(new_fact_rows(table, candidates, days, load_id))
-        inserted = (
-            appended_rows(table, load_id, days)
-            .groupBy(F.col("source_batch_id").alias("batch_id"))
-            .agg(F.count(F.lit(1)).alias("appended"))
+    with scratch(table.spark, "load") as folder:
+        lines = written(f"{folder}/lines", *inp.parts)
+        status = written(f"{folder}/status", batch_status(lines, inp.batches))
+        months = touched_months(status)
+        loaded = F.col("status") == LOADED
+        if months:
+            accepted = status.where(loaded).select("batch_id", "delivered_at")
+            firsts = first_occurrences(staged_rows(lines).join(accepted, "batch_id"))
+            winners = written(f"{folder}/winners", firsts)
+            table.append(new_fact_rows(table, winners, months, load_id))
+        inserted = F.when(loaded, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long")
+        report = status.join(appended_per_batch(table, load_id, months), "batch_id", "left").select(
+            "batch_id",
+            "delivered_as",
+            "delivered_at",
+            "status",
+            "lines",
+            "malformed",
+            "staged",
+            inserted.alias("inserted"),
+            F.when(loaded, F.col("staged") - inserted).alias("duplicates"),
         )
-    if inserted is None:
-        inserted = spark.createDataFrame([], "batch_id bigint, appended bigint")
-    loaded = F.col("status") == LOADED
-    inserted_col = F.when(loaded, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long")
-    report = status.join(inserted, "batch_id", "left").select(
-        "batch_id",
-        "delivered_as",
-        "delivered_at",
-        "status",
-        "lines",
-        "malformed",
-        "staged",
-        inserted_col.alias("inserted"),
-        F.when(loaded, F.col("staged") - inserted_col).alias("duplicates"),
-    )
-    return materialize(report, "load-report")
+        return stored(report, "load-report")

@@ -53,10 +53,8 @@ FACT_SCHEMA = StructType(list(USAGE_FIELDS) + [StructField("event_uuid", StringT
 
 # Columns of the stored table: fact columns, lineage, then the partition columns.
 LINEAGE_COLUMNS: tuple[str, ...] = ("source_batch_id", "source_line_no", "load_id")
-# The table is partitioned by the UTC month of the event time and, inside a
-# month, by its UTC day, so retention drops whole days and rewrites at most one.
+# The table is partitioned by the UTC month of the event time.
 PARTITION_COLUMN = "event_month"
-DAY_PARTITION_COLUMN = "event_day"
 
 # Input tables, read with these schemas and never inferred.
 BATCH_SCHEMA = StructType(

@@ -1,7 +1,7 @@
-"""The usage fact table: Parquet, partitioned by the UTC month and day of the event.
+"""The usage fact table: Parquet, partitioned by the UTC month of the event.
 
 Rows are the nine usage columns plus the event fingerprint. Lineage columns say
-which delivery line and which load wrote each row. Within a day, files are
+which delivery line and which load wrote each row. Within a month, rows are
 sorted by event type and start time and carry a Parquet bloom filter on
 customer_id, so filters on time, type, month or customer skip data.
 
@@ -18,9 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import utc_date, utc_month_start
+from meterline.functions.calendar import utc_month_start
 from meterline.schema import (
-    DAY_PARTITION_COLUMN,
     FACT_COLUMNS,
     LINEAGE_COLUMNS,
     PARTITION_COLUMN,
@@ -29,10 +28,9 @@ from meterline.schema import (
 from meterline.sources.workspace import new_name, shared_root
 
 DATABASE = "meterline"
-PARTITION_COLUMNS: tuple[str, ...] = (PARTITION_COLUMN, DAY_PARTITION_COLUMN)
 DATA_COLUMNS: tuple[str, ...] = FACT_COLUMNS + LINEAGE_COLUMNS
-STORED_COLUMNS: tuple[str, ...] = DATA_COLUMNS + PARTITION_COLUMNS
-SORT_COLUMNS: tuple[str, ...] = PARTITION_COLUMNS + ("event_type", "event_start_time")
+STORED_COLUMNS: tuple[str, ...] = DATA_COLUMNS + (PARTITION_COLUMN,)
+SORT_COLUMNS: tuple[str, ...] = (PARTITION_COLUMN, "event_type", "event_start_time")
 
 
 # A bloom filter on customer_id, sized by Parquet to the distinct values each
@@ -52,7 +50,6 @@ def _ddl_columns() -> str:
         "source_line_no bigint",
         "load_id string",
         f"{PARTITION_COLUMN} date",
-        f"{DAY_PARTITION_COLUMN} date",
     ]
     return ", ".join(cols)
 
@@ -69,11 +66,11 @@ def ensure_database(spark: SparkSession, database: str = DATABASE) -> str:
     return database
 
 
-def _partition_spec(day: dt.date) -> str:
-    return (
-        f"{PARTITION_COLUMN} = DATE '{day.replace(day=1).isoformat()}', "
-        f"{DAY_PARTITION_COLUMN} = DATE '{day.isoformat()}'"
-    )
+def quarantined(rows: DataFrame, name: str) -> DataFrame:
+    """Write rejected rows to a new table beside the fact tables and read it."""
+    table = f"{ensure_database(rows.sparkSession)}.{new_name(name)}"
+    rows.write.saveAsTable(table)
+    return rows.sparkSession.table(table)
 
 
 class FactTable:
@@ -90,8 +87,7 @@ class FactTable:
         qualified = f"{ensure_database(spark, database)}.{name or new_name('usage_fact')}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns()}) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COLUMN}, {DAY_PARTITION_COLUMN}) "
-            f"OPTIONS ({BLOOM_OPTIONS})"
+            f"PARTITIONED BY ({PARTITION_COLUMN}) OPTIONS ({BLOOM_OPTIONS})"
         )
         return cls(spark, qualified)
 
@@ -103,88 +99,42 @@ class FactTable:
         """The fact rows as readers see them."""
         return self.stored().select(*FACT_COLUMNS)
 
-    def rows_with_month(self) -> DataFrame:
-        """Fact rows plus the partition columns, for pruned reads."""
-        return self.stored().select(*FACT_COLUMNS, *PARTITION_COLUMNS)
-
-    def days(self) -> list[dt.date]:
-        """Days that hold data, from the catalog; no data is read."""
-        out = []
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            spec = dict(part.split("=", 1) for part in row[0].split("/"))
-            out.append(dt.date.fromisoformat(spec[DAY_PARTITION_COLUMN]))
-        return sorted(out)
-
     def months(self) -> list[dt.date]:
-        """Months that hold data, from the catalog."""
-        return sorted({d.replace(day=1) for d in self.days()})
+        """Months that hold data, from the catalog; no data is read."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(dt.date.fromisoformat(row[0].split("=", 1)[1]) for row in partitions)
 
     def append(self, rows: DataFrame, bulk: bool = True) -> None:
         """Append rows that carry the fact and lineage columns.
 
-        A bulk append is rebalanced on (month, day) first: adaptive execution
-        places each day in one task, splits days that are too large and merges
-        small ones, so each file holds one slice of one day and no task holds a
-        hot day whole. A single delivery is small enough to be written as it
-        comes. Within a task, rows are sorted by day, event type and start time.
+        A bulk append is split by ranges of month, event type and start time, so
+        a large month spreads over many tasks and each file holds one range of it.
+        A single delivery is small enough to be written as it comes.
         """
-        ts = F.col("event_start_time")
-        out = rows.withColumn(PARTITION_COLUMN, utc_month_start(ts)).withColumn(
-            DAY_PARTITION_COLUMN, utc_date(ts)
-        )
-        out = out.select(*STORED_COLUMNS)
+        month = utc_month_start(F.col("event_start_time"))
+        out = rows.withColumn(PARTITION_COLUMN, month).select(*STORED_COLUMNS)
         if bulk:
-            out = out.hint("rebalance", PARTITION_COLUMN, DAY_PARTITION_COLUMN)
+            out = out.repartitionByRange(*SORT_COLUMNS)
         out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
 
-    def replace_day(self, day: dt.date, rows: DataFrame) -> None:
-        """Overwrite one stored day with the given rows (data columns only).
+    def replace_months(self, rows: DataFrame) -> None:
+        """Overwrite the months that rows (all stored columns) fall in; others stay.
 
-        The day's old files go only once the new ones are complete, which is how Spark
-        overwrites partitions that the written rows name, so a failed write loses nothing.
+        Rows may come from the table itself: old files go only once the new ones
+        are complete, so a failed write loses nothing.
         """
-        if rows.isEmpty():
-            self.drop_days([day])
-            return
-        view = new_name("day_rows")
-        rows.select(*DATA_COLUMNS).createOrReplaceTempView(view)
         mode = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(mode, "static")
         self.spark.conf.set(mode, "dynamic")
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({', '.join(PARTITION_COLUMNS)}) "
-                f"SELECT {', '.join(DATA_COLUMNS)}, DATE '{day.replace(day=1).isoformat()}', DATE '{day.isoformat()}' "
-                f"FROM {view} SORT BY event_type, event_start_time"
-            )
+            out = rows.select(*STORED_COLUMNS).repartitionByRange(*SORT_COLUMNS)
+            out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(mode, before)
-            self.spark.catalog.dropTempView(view)
-
-    def drop_days(self, days: list[dt.date]) -> None:
-        """Remove whole days, files included, in one catalog command."""
-        if not days:
-            return
-        specs = ", ".join(f"PARTITION ({_partition_spec(day)})" for day in days)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
     def drop_months(self, months: list[dt.date]) -> None:
-        """Remove whole months, their folders included.
-
-        Under static partition overwrite (Spark's default), overwriting a month
-        with no rows deletes the month's folder; otherwise its days are dropped.
-        """
-        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        if mode.lower() != "static":
-            self.drop_days([d for d in self.days() if d.replace(day=1) in set(months)])
+        """Remove whole months, files included, in one catalog command."""
+        if not months:
             return
-        empty = self.spark.createDataFrame([], self.stored().select(*DATA_COLUMNS).schema)
-        view = new_name("no_rows")
-        empty.withColumn(DAY_PARTITION_COLUMN, F.lit(None).cast("date")).createOrReplaceTempView(view)
-        for month in months:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} "
-                f"PARTITION ({PARTITION_COLUMN} = DATE '{month.isoformat()}', {DAY_PARTITION_COLUMN}) "
-                f"SELECT {', '.join(DATA_COLUMNS)}, {DAY_PARTITION_COLUMN} FROM {view}"
-            )
-        self.spark.catalog.dropTempView(view)
+        specs = ", ".join(f"PARTITION ({PARTITION_COLUMN} = DATE '{month.isoformat()}')" for month in months)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,24 @@ def new_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder for intermediate copies, removed when the block ends."""
+    path = new_location(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def written(path: str, *parts: DataFrame) -> DataFrame:
+    """Write parts of the same columns to path, one after the other, and read them back as one."""
+    for part in parts:
+        part.write.mode("append").parquet(path)
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(path)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write df to a new folder under the shared root and read it back.
 

@@ -16,7 +16,7 @@ Progress lives in the checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,10 @@ class StreamOutputs:
     def read(self, spark: SparkSession, which: str, schema: str) -> DataFrame:
         """A side output; empty when the stream has not written it yet."""
         path = getattr(self, which)
-        try:
-            return spark.read.parquet(path).drop("epoch")
-        except Exception:  # nothing written yet
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
             return spark.createDataFrame([], schema)
+        return spark.read.parquet(path).drop("epoch")
 
 
 REPORT_SCHEMA = "batch_id bigint, status string, staged bigint, inserted bigint"
@@ -103,7 +103,7 @@ def _quality_alerts(table: FactTable, arrivals: list, loaded: set) -> DataFrame
         aggs.append(F.count_if(visible & quality.is_future(ts, as_of)).alias(f"future_{i}"))
     start = earliest - dt.timedelta(microseconds=MICROS_PER_DAY)
     relevant = table.stored().where(
-        (F.col("event_day") >= F.lit(start.date())) & (F.col("event_start_time") >= instant_literal(start))
+        (F.col("event_month") >= F.lit(start.date().replace(day=1))) & (F.col("event_start_time") >= instant_literal(start))
     )
     counts = relevant.agg(*aggs).first()
     rows = []
@@ -132,26 +132,14 @@ def process_arrivals(
     )
     if not arrivals:
         return
-    inp = delivery_input(deliveries, batches)
-    report = load(outputs.table, inp)
-    ids = [a["batch_id"] for a in arrivals]
-    stored = (
-        outputs.table.stored()
-        .where(F.col("source_batch_id").isin(ids))
-        .groupBy(F.col("source_batch_id").alias("batch_id"))
-        .agg(F.count(F.lit(1)).alias("appended"))
-    )
+    # Literal ids reach both scans, so a micro-batch reads only its own files' rows.
+    own = F.col("batch_id").isin([a["batch_id"] for a in arrivals])
+    arrived_only = replace(deliveries, records=deliveries.records.where(own), lines=deliveries.lines.where(own))
+    inp = delivery_input(arrived_only, batches)
+    # The same id when a micro-batch runs again, so that its report counts both attempts.
+    report = load(outputs.table, inp, load_id=f"stream-{epoch_id}")
     loaded_now = F.col("status") == LOADED
-    _write_epoch(
-        report.join(stored, "batch_id", "left").select(
-            "batch_id",
-            "status",
-            "staged",
-            F.when(loaded_now, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("inserted"),
-        ),
-        outputs.reports,
-        epoch_id,
-    )
+    _write_epoch(report.select("batch_id", "status", "staged", "inserted"), outputs.reports, epoch_id)
     _write_epoch(quarantine(inp.staged), outputs.quarantine, epoch_id)
     loaded = {r["batch_id"] for r in report.where(loaded_now).select("batch_id").collect()}
     alerts = _quality_alerts(outputs.table, arrivals, loaded)

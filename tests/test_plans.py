@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from meterline.functions.calendar import as_instant
 from meterline.operators import analytics
+from meterline.operators.dedup import within_batch_survivors
+from meterline.jobs.analytics import usage_distribution
 from meterline.plans.loading import load, new_fact_rows, typed_input
-from meterline.plans.schedule import _relevant_days
+from meterline.plans.schedule import recent_and_future
 from meterline.sources.fact_table import FactTable
 from tests.builders import batch, deliveries, record
 
@@ -26,11 +28,11 @@ def loaded_table(spark):
     return table, d
 
 
-def test_quality_checks_prune_days(spark):
+def test_quality_checks_prune_months(spark):
     table, _ = loaded_table(spark)
-    plan = plan_of(_relevant_days(table, as_instant("2024-08-15T00:00:00Z")))
-    assert "PartitionFilters: [isnotnull(event_day" in plan and "event_day#" in plan
-    assert ">= 2024-08-14" in plan
+    plan = plan_of(recent_and_future(table, as_instant("2024-08-15T00:00:00Z")))
+    assert "PartitionFilters: [isnotnull(event_month" in plan and "event_month#" in plan
+    assert ">= 2024-08-01" in plan
 
 
 def test_customer_filter_reaches_parquet(spark):
@@ -41,10 +43,9 @@ def test_customer_filter_reaches_parquet(spark):
 
 def test_no_python_in_load_or_analytics(spark):
     table, d = loaded_table(spark)
-    inp = typed_input(d)
-    candidates = inp.staged.withColumn("delivered_at", F.lit(dt.datetime(2024, 8, 25)))
+    winners = within_batch_survivors(typed_input(d).staged)
     plans = [
-        plan_of(new_fact_rows(table, candidates, [dt.date(2024, 8, 10)], "x")),
+        plan_of(new_fact_rows(table, winners, [dt.date(2024, 8, 1)], "x")),
         plan_of(analytics.usage_distribution(table.rows())),
         plan_of(analytics.monthly_trends(table.rows())),
     ]
@@ -52,9 +53,21 @@ def test_no_python_in_load_or_analytics(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_load_reads_only_touched_days(spark):
+def test_load_reads_only_touched_months(spark):
     table, d = loaded_table(spark)
-    inp = typed_input(d)
-    candidates = inp.staged.withColumn("delivered_at", F.lit(dt.datetime(2024, 8, 25)))
-    plan = plan_of(new_fact_rows(table, candidates, [dt.date(2024, 8, 10), dt.date(2024, 8, 11)], "x"))
-    assert "event_day#" in plan and "IN (2024-08-10,2024-08-11)" in plan
+    winners = within_batch_survivors(typed_input(d).staged)
+    plan = plan_of(new_fact_rows(table, winners, [dt.date(2024, 8, 1), dt.date(2024, 7, 1)], "x"))
+    assert "event_month#" in plan and "IN (2024-08-01,2024-07-01)" in plan
+
+
+def test_reports_store_no_table(spark, small):
+    before = spark.catalog.listTables("meterline")
+    usage_distribution(spark, small).collect()
+    assert len(spark.catalog.listTables("meterline")) == len(before)
+
+
+def test_rows_are_ordered_within_a_month(spark):
+    table, _ = loaded_table(spark)
+    for file in {f for f in table.stored().inputFiles()}:
+        rows = [(r["event_type"], r["event_start_time"]) for r in spark.read.parquet(file).collect()]
+        assert rows == sorted(rows)
