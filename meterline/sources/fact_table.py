@@ -109,12 +109,15 @@ class FactTable:
 
         A bulk append is split by ranges of month, event type and start time, so
         a large month spreads over many tasks and each file holds one range of it.
-        A single delivery is small enough to be written as it comes.
+        The rows of a single delivery are only gathered by month, which leaves one
+        file a month unless there are many.
         """
         month = utc_month_start(F.col("event_start_time"))
         out = rows.withColumn(PARTITION_COLUMN, month).select(*STORED_COLUMNS)
         if bulk:
             out = out.repartitionByRange(*SORT_COLUMNS)
+        else:
+            out = out.hint("rebalance", PARTITION_COLUMN)
         out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
 
     def replace_months(self, rows: DataFrame) -> None:
