@@ -1,14 +1,16 @@
 """Finds licence notices in texts by comparing them with templates.
 
-Each paragraph and each line of a text is normalised to lower-case words. A template
-whose share of common word bigrams (Dice coefficient) reaches the threshold is a match.
-Sizes alone rule out most templates: sets whose sizes differ too much cannot reach it.
+Each paragraph and each line of a text is normalised to lower-case words. Wherever enough
+word bigrams of a template lie close together, the stretch that the template would cover
+is compared with it. A share of common bigrams (Dice coefficient) that reaches the
+threshold is a match. So notices are also found between other words.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +52,10 @@ def words_of(text: Column) -> Column:
 
 
 def bigrams_of(words: Column) -> Column:
-    """The set of neighbouring word pairs."""
+    """The neighbouring word pairs, in order and with repeats."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
     pair = lambda first, second: F.concat_ws(" ", first, second)
-    return F.array_distinct(F.zip_with(firsts, F.slice(words, 2, F.size(firsts)), pair))
+    return F.zip_with(firsts, F.slice(words, 2, F.size(firsts)), pair)
 
 
 def template_table(docs: DataFrame, templates: tuple[tuple[str, str], ...]) -> list[tuple[str, list[str]]]:
@@ -77,46 +79,102 @@ def telling_words(bigrams: list[str], factor: float) -> set[str]:
     return chosen
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often use names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def matches_of(bigrams: Column, hits: Column, template: Column, similarity: float) -> Column:
+    """Stretches of a part that match a template: similarity, length, licence, first and last bigram.
+
+    hits are the places of bigrams that any template has. A match holds at least `least`
+    bigrams of its template within `reach`. Its first one tells where the template would
+    begin, and its last one where it would end; words may be added or missing between.
+    """
+    least, reach, length = template["least"], template["reach"], F.size(template["bigrams"])
+
+    def stretches(own: Column) -> Column:
+        def ends(first: Column, k: Column) -> Column:
+            start = F.greatest(first["at"] - first["place"], F.lit(0))
+            lasts = F.filter(F.slice(own, k + least, reach), lambda last: last["at"] < first["at"] + reach)
+            end = lambda last: F.least(last["at"] + length - 1 - last["place"], F.size(bigrams) - 1)
+            # One number for both ends, as numbers are quickly made distinct.
+            code = lambda last: F.shiftleft(start.cast("long"), 32) + end(last)
+            return F.when(F.get(own, k + least - 1)["at"] < first["at"] + reach, F.transform(lasts, code))
+
+        return F.array_distinct(F.flatten(F.filter(F.transform(own, ends), F.isnotnull)))
+
+    def compared(code: Column) -> Column:
+        start, end = F.shiftright(code, 32).cast("int"), code.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+        def rated(window: Column) -> Column:
+            both = F.size(F.array_intersect(window, template["bigrams"]))
+            return 2.0 * both / (F.size(F.array_distinct(window)) + template["distinct"])
+
+        return F.struct(
+            bound(F.slice(bigrams, start + 1, end - start + 1), rated).alias("similarity"),
+            (end - start).alias("length"),
+            template["licence"].alias("licence"),
+            start.alias("start"),
+            end.alias("end"),
+        )
+
+    placed = F.transform(
+        hits,
+        lambda h: F.struct(h["at"].alias("at"), (F.array_position(template["bigrams"], h["bigram"]) - 1).cast("int").alias("place")),
+    )
+    found = bound(F.filter(placed, lambda h: h["place"] >= 0), stretches)
+    return F.filter(F.transform(found, compared), lambda m: m["similarity"] >= similarity)
+
+
+def best_apart(matches: Column) -> Column:
+    """The most similar matches, of which no two overlap; of equals, the longer one."""
+
+    def add(taken: Column, m: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t["start"] <= m["end"]) & (m["start"] <= t["end"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(m)))
+
+    return F.aggregate(F.sort_array(matches, asc=False), F.slice(matches, 1, 0), add)
+
+
 def find_licences(
     docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similarity: float = SIMILARITY
 ) -> DataFrame:
     """Adds `licences` to the rows of docs: similarity and licence of each distinct match.
 
-    Of the templates that match a paragraph or line, the most similar one counts.
+    Of the templates that match overlapping words, the most similar one counts.
     A null text, or one without a notice, has none. All other columns stay.
     """
     table = template_table(docs, templates)
-    # Dice >= s needs both sizes within a factor of s / (2 - s) of each other.
+    # Dice >= s needs at least a share of s / (2 - s) of either side's bigrams in common.
     factor = similarity / (2 - similarity)
-    sizes = [len(bigrams) for _, bigrams in table]
-    stated = json.dumps([{"licence": name, "bigrams": bigrams} for name, bigrams in table])
-    known = F.from_json(F.lit(stated), "array<struct<licence:string,bigrams:array<string>>>")
+    stated = json.dumps([
+        {
+            "licence": name,
+            "bigrams": bigrams,
+            "distinct": len(set(bigrams)),
+            "least": math.ceil(factor * len(set(bigrams))),
+            "reach": math.ceil(len(bigrams) / factor),
+        }
+        for name, bigrams in table
+    ])
+    known = F.from_json(F.lit(stated), "array<struct<licence:string,bigrams:array<string>,distinct:int,least:int,reach:int>>")
+    every = sorted({bigram for _, bigrams in table for bigram in bigrams})
 
     def matching(bigrams: Column) -> Column:
-        def dice(template: Column) -> Column:
-            both = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            return 2.0 * both / (F.size(bigrams) + F.size(template["bigrams"]))
-
-        near = F.filter(
-            known,
-            lambda t: (F.size(bigrams) >= factor * F.size(t["bigrams"]))
-            & (F.size(t["bigrams"]) >= factor * F.size(bigrams)),
-        )
-        return F.array_max(F.transform(near, lambda t: F.struct(dice(t).alias("similarity"), t["licence"].alias("licence"))))
+        places = F.transform(bigrams, lambda b, i: F.when(b.isin(every), F.struct(i.alias("at"), b.alias("bigram"))))
+        search = lambda hits: F.flatten(F.transform(known, lambda t: matches_of(bigrams, hits, t, similarity)))
+        return bound(bound(F.filter(places, F.isnotnull), search), best_apart)
 
-    # A paragraph ends at an empty line. Notices are also found on single lines.
+    # A paragraph ends at an empty line. Single lines are searched too, as their ends bound a notice.
     text = F.coalesce("text", F.lit(""))
     parts = F.array_distinct(F.concat(F.split(text, r"\n"), F.split(text, r"\n[\x20\t]*\n\s*")))
-    # Single spaces part the words of a notice, so a part with far more is too long.
-    longest = 2 * (max(sizes) / factor + 1)
-    likely = F.filter(parts, lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "))) <= longest)
-    telling = F.lit(sorted(set().union(*(telling_words(bigrams, factor) for _, bigrams in table))))
-    worded = F.filter(F.transform(likely, words_of), lambda words: F.arrays_overlap(words, telling))
+    telling = F.lit(sorted(set().union(*(telling_words(sorted(set(bigrams)), factor) for _, bigrams in table))))
+    worded = F.filter(F.transform(parts, words_of), lambda words: F.arrays_overlap(words, telling))
     # Every step has an array of its own, so that no lambda computes an outer one again.
-    paired = F.transform(worded, bigrams_of)
-    matched = F.filter(F.transform(paired, matching), lambda m: m["similarity"] >= similarity)
-    best = F.array_sort(F.array_distinct(matched))
-    return docs.withColumn("licences", best)
+    matched = F.flatten(F.transform(F.transform(worded, bigrams_of), matching))
+    named = F.transform(matched, lambda m: F.struct(m["similarity"].alias("similarity"), m["licence"].alias("licence")))
+    return docs.withColumn("licences", F.array_sort(F.array_distinct(named)))
 
 
 def licence_report(docs: DataFrame) -> DataFrame:
