@@ -2,9 +2,10 @@
 
 A fingerprint is a sum, word by word modulo 2**60, of vectors hashed from the
 paragraphs of a text. Adding or removing a paragraph adds or subtracts its vector.
-The first words identify the set of paragraphs (with repeats). The others count, for
-each of 120 hash bits, the sentences in which it is set; how far these counts lean the
-same way tells how much two texts share.
+The first words identify the set of paragraphs (with repeats). The others hold 120
+counters. Each run of three tokens within a paragraph adds 1 to or takes 1 from one of
+them, both chosen by its hash; the angle between the counters of two texts tells how
+much they share (a count sketch).
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 MODULUS_BITS = 60
 MASK = (1 << MODULUS_BITS) - 1
 EXACT_WORDS = 4
-# A word of counts holds 4 counters of 15 bits.
-COUNTERS = 4
-COUNTER_BITS = 15
-SPREAD = sum(1 << (COUNTER_BITS * i) for i in range(COUNTERS))
-SEEDS = (101, 202)
+COUNTERS = 120
+# A word holds two signed counters. No array of tokens is long enough to overrun one.
+COUNTER_BITS = 30
 PARAGRAPH_END = r"\n+"
-SENTENCE_END = r"(?<=[.!?])\s+"
+# Scripts without spaces give single characters, and long unbroken runs are cut.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,16}}"
 
 
 def _sum(values: Column, of: Callable[[Column], Column]) -> Column:
@@ -31,29 +32,47 @@ def _sum(values: Column, of: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + of(x)).bitwiseAND(F.lit(MASK)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often use names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def shingles(paragraph: Column) -> Column:
+    """Hashes of each token with the two after it; the last tokens have fewer after them."""
+    tokens = F.transform(F.regexp_extract_all(paragraph, F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
+    return _once(tokens, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2))))
+
+
+def counters(hashes: Column) -> Column:
+    """For each counter, the hashes that add to it less those that take from it.
+
+    Each hash falls in one of two slots per counter. Sorted together with a mark behind
+    each slot, the places of the marks tell how many hashes the slots hold.
+    """
+    slots = F.transform(hashes, lambda h: (2 * F.pmod(h, F.lit(2 * COUNTERS))).cast("int"))
+    marks = F.sequence(F.lit(1), F.lit(4 * COUNTERS - 1), F.lit(2))
+    placed = F.transform(F.sort_array(F.concat(slots, marks)), lambda x, i: F.when(x % 2 == 1, i))
+    behind = F.concat(F.array(F.lit(-1)), F.filter(placed, F.isnotnull))
+    numbers = F.sequence(F.lit(0), F.lit(COUNTERS - 1))
+    return _once(behind, lambda b: F.transform(numbers, lambda c: 2 * b[2 * c + 1] - b[2 * c] - b[2 * c + 2]))
+
+
 def fingerprint(text: Column) -> Column:
-    """Fingerprint words of a text: 4 exact sums, the number of sentences, 30 words of counts.
+    """Fingerprint words of a text: 4 exact sums and 60 words of counters.
 
     Paragraphs end at line breaks, and empty ones count for nothing. A text without
     paragraphs, such as a null one, has only zeros.
     """
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
 
-    def set_bits(hashes: Column, k: int) -> Column:
-        spread = lambda h, bit: F.call_function("shiftrightunsigned", h[k], bit).bitwiseAND(F.lit(SPREAD))
-        bits = F.sequence(F.lit(0), F.lit(COUNTER_BITS - 1))
-        return F.transform(bits, lambda bit: _sum(hashes, lambda h: spread(h, bit)))
-
     def vector(parts: Column) -> Column:
-        exact = [_sum(parts["paragraphs"], lambda p, i=i: F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(MASK))) for i in range(EXACT_WORDS)]
-        counts = [set_bits(parts["hashes"], k) for k in range(len(SEEDS))]
-        return F.concat(F.array(*exact, F.size(parts["hashes"]).cast("long")), *counts)
+        exact = [_sum(parts, lambda p, i=i: F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(MASK))) for i in range(EXACT_WORDS)]
+        pairs = F.sequence(F.lit(0), F.lit(COUNTERS // 2 - 1))
+        packed = lambda c, i: (F.shiftleft(c[2 * i + 1].cast("long"), COUNTER_BITS) + c[2 * i]).bitwiseAND(F.lit(MASK))
+        counts = _once(counters(F.flatten(F.transform(parts, shingles))), lambda c: F.transform(pairs, lambda i: packed(c, i)))
+        return F.concat(F.array(*exact), counts)
 
-    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, SENTENCE_END)))
-    hashes = F.transform(sentences, lambda s: F.array(*[F.xxhash64(F.lit(seed), s) for seed in SEEDS]))
-    # A one-element array lets the parts be computed once and used for every word.
-    parts = F.array(F.struct(paragraphs.alias("paragraphs"), hashes.alias("hashes")))
-    return F.transform(parts, vector)[0]
+    return _once(paragraphs, vector)
 
 
 def as_text(words: Column) -> Column:
@@ -61,21 +80,19 @@ def as_text(words: Column) -> Column:
     return F.lower(F.array_join(F.transform(words, lambda w: F.lpad(F.hex(w), 15, "0")), ""))
 
 
-def leanings(words: Column) -> Column:
-    """For each hash bit, sentences that set it less those that do not."""
-    total = F.element_at(words, EXACT_WORDS + 1)
-    counts = F.slice(words, EXACT_WORDS + 2, COUNTER_BITS * len(SEEDS))
-    counter = lambda w, i: F.shiftrightunsigned(w, COUNTER_BITS * i).bitwiseAND(F.lit((1 << COUNTER_BITS) - 1))
-    split = F.flatten(F.transform(counts, lambda w: F.array(*[counter(w, i) for i in range(COUNTERS)])))
-    # The true value lies near zero; counters that ran over come back to it modulo their size.
-    size = 1 << (COUNTER_BITS + 1)
-    return F.transform(split, lambda c: (F.pmod(2 * c - total + size // 2, F.lit(size)) - size // 2).cast("double"))
+def counts_of(words: Column) -> Column:
+    """The signed counters of a fingerprint."""
+    half = 1 << (COUNTER_BITS - 1)
+    signed = lambda value: F.pmod(value + half, F.lit(2 * half)) - half
+    # A negative low counter has borrowed from the high one.
+    split = lambda w: F.array(signed(w), signed(F.shiftright(w - signed(w), COUNTER_BITS)))
+    return F.flatten(F.transform(F.slice(words, EXACT_WORDS + 1, COUNTERS // 2), split)).cast("array<double>")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common sentences of two texts from their fingerprints, 0 to 1.
+    """Estimated share of common wording of two texts from their fingerprints, 0 to 1.
 
-    It is the cosine of their leanings, with an error of about 0.1, and 1 if the
+    It is the cosine of their counters, with an error of about 0.1, and 1 if the
     fingerprints are equal.
     """
 
@@ -84,7 +101,7 @@ def likeness(a: Column, b: Column) -> Column:
         x, y = pair["x"], pair["y"]
         return F.coalesce(F.try_divide(dot(x, y), F.sqrt(dot(x, x) * dot(y, y))), F.lit(0.0))
 
-    pair = F.array(F.struct(leanings(a).alias("x"), leanings(b).alias("y")))
+    pair = F.array(F.struct(counts_of(a).alias("x"), counts_of(b).alias("y")))
     near = F.transform(pair, cosine)[0]
     return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), near)))
 

@@ -104,6 +104,22 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert set(prints[4]) == set(prints[5]) == {0}
 
 
+def test_likeness_without_whole_common_sentences(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    unspaced = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(n))
+    pairs = []
+    for make, gap in ((prose, " "), (unspaced, "")):
+        half = make(400)
+        pairs += [(half + gap + make(400), half + gap + make(400)), (make(800), make(800))]
+    # One line repeated more often than 15 bits count, with and without a line more.
+    pairs.append(("again\n" * 40000, "again\n" * 20000 + "more"))
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string")
+    near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    found = [r.near for r in rows.select("i", near.alias("near")).orderBy("i").collect()]
+    assert all(0.25 < found[i] < 0.75 for i in (0, 2)) and all(found[i] < 0.3 for i in (1, 3)) and found[4] > 0.99
+
+
 def test_edits_take_the_next_document(spark):
     texts = {1: "First text. It is short.", 5: "Füße\nand more", 9: None, 12: "z" * 30, None: "without id"}
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], DOCS)
