@@ -22,6 +22,8 @@ from meterline.llm.labelled_pages import LABELLED_PAGES
 
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "textarea", "select", "iframe", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Whatever else begins ends a head left open.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -58,7 +60,16 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.current: Block | None = None
 
+    def _leave_head(self) -> None:
+        """End the head if it is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self._leave_head()
         if tag == "br" and self.current:
             self.current.parts.append(" ")
         if tag in VOID:
@@ -89,6 +100,8 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if any(name in HIDDEN for name, _, _ in self.open):
             return
         if self.current is None:
