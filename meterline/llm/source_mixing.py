@@ -23,6 +23,9 @@ PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"
 LEAST_WEIGHT = 0.05
 # Documents that a range of keys holds on average within all documents.
 RANGE_ROWS = 500
+# Logarithms of keys: few lie below the least one, and none of the least weight above the greatest.
+LEAST_LOG = -18.0
+LOG_WIDTH = 25.0
 
 
 def word_count(text: Column) -> Column:
@@ -82,8 +85,13 @@ def with_draws(docs: DataFrame, quality: Column | None = None, seed: int = 17) -
 
 
 def key_range(ranges: Column) -> Column:
-    """The range of a key; keys of weight 1 would fill the ranges evenly."""
-    return F.least(F.floor((1 - F.exp(-F.col("mix_key"))) * ranges), ranges - 1)
+    """The range of a key; ranges are equally wide in the logarithm of the key.
+
+    Keys of any one weight spread over the same width of logarithms, so no weight crowds
+    into one range: none holds more than about LOG_WIDTH / e times an even share.
+    """
+    place = (F.coalesce(F.ln("mix_key"), F.lit(LEAST_LOG)) - LEAST_LOG) / LOG_WIDTH
+    return F.greatest(F.lit(0), F.least(F.floor(place * ranges), ranges - 1))
 
 
 def plan_mix(drawn: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:

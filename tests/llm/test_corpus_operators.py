@@ -85,6 +85,14 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
         assert all(r.taken <= 3 * r.size for r in own)
 
 
+def test_no_range_of_keys_is_crowded_at_any_weight(spark):
+    texts = spark.range(100000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    for weight in (source_mixing.LEAST_WEIGHT, 1.0, 50.0):
+        drawn = source_mixing.with_draws(texts, F.lit(weight))
+        sizes = drawn.groupBy(source_mixing.key_range(F.lit(200).cast("long"))).count()
+        assert sizes.agg(F.max("count")).first()[0] < 10000
+
+
 def test_good_documents_come_first(spark):
     rows = [(i, "good words here" if i % 2 else "b%d $$ ##", None, "a" if i < 900 else "b", None) for i in range(1000)]
     report = source_mixing.mixed_documents(spark.createDataFrame(rows, DOCS).where("source = 'a'").union(
