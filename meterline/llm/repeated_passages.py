@@ -1,8 +1,8 @@
 """Removes passages that occur more than once anywhere in a corpus, to the byte.
 
-Strings are ranked at growing lengths, and only those still shared go on, as in prefix
-doubling of a suffix array. To spare a row for every byte, ranking starts at chosen
-places: of all windows of the threshold length, each looks at its least-hashed seed, a
+Strings are compared at growing lengths, and only those still shared go on. This is not
+prefix doubling of a suffix array, which needs a row for every byte. Comparing starts at
+chosen places: of all windows of the threshold length, each looks at its least-hashed seed, a
 string of 32 bytes. Equal windows choose equal seeds, and neighbouring windows mostly
 choose the same one, so there is about one seed for every 180 bytes.
 
