@@ -23,11 +23,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, SHINGLE_WORDS, SIMHASH_BITS)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(firsts.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keeps one row of each group of near duplicates: that with the least id.
+
+    Rows without an id come last. Rows that share an id, or have none, are told apart by
+    a digest of all their columns.
+    """
+    digest = F.sha2(F.to_json(F.struct(*docs.columns)), 256)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    groups = near_duplicates.near_duplicate_groups(docs.select(rank.alias("doc_id"), "text"), SHINGLE_WORDS, SIMHASH_BITS)
+    firsts = groups.select(F.col("component_id")["digest"].alias("row_digest")).distinct()
+    kept = docs.withColumn("row_digest", digest).join(firsts, "row_digest", "left_semi")
+    return kept.dropDuplicates(["row_digest"]).drop("row_digest")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterline.llm import fingerprints, near_duplicates, source_mixing
 from meterline.llm.components import connected_components
 
@@ -146,3 +147,12 @@ def test_an_empty_table_gives_empty_results(spark):
     assert fingerprints.edit_report(empty).count() == 0
     assert near_duplicates.near_duplicate_groups(empty, 3, 2).count() == 0
     assert source_mixing.mixture_report(empty).count() == 0
+
+
+def test_one_row_of_each_group_stays_with_and_without_ids(spark):
+    rng = random.Random(3)
+    one, two, three, four = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (5, four), (None, four)]
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (0, two), (7, three), (5, four)])
