@@ -15,11 +15,17 @@ from meterline.sources.workspace import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without any letter."""
+    """Drops documents whose language cannot be told: those without any letter.
+
+    The predicted language and its score reject nothing. Without labelled documents
+    there is no prediction, and the texts are searched for letters alone.
+    """
     apart = language_id.held_out(F.col("doc_id"))
     model = language_id.train(docs.where(~apart).select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(language_id.packed_presence(F.col("text")).isNotNull())
     found = language_id.predicted_language(docs, F.col("text"), model)["lang_pred"]
-    return docs.where(found != language_id.UNDETERMINED) if model.languages else docs
+    return docs.where(found != language_id.UNDETERMINED)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

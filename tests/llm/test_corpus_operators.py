@@ -156,3 +156,11 @@ def test_one_row_of_each_group_stays_with_and_without_ids(spark):
     docs = spark.createDataFrame([(i, text, None, None, None) for i, text in rows], DOCS)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (0, two), (7, three), (5, four)])
+
+
+def test_texts_without_letters_go_with_and_without_labels(spark):
+    texts = ["some words", "12 + 3", None, "", "more words"]
+    for lang in ("en", None):
+        docs = spark.createDataFrame([(i, text, lang, None, None) for i, text in enumerate(texts)], DOCS)
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+        assert sorted(r.doc_id for r in kept) == [0, 4]
