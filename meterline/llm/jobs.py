@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.llm import (
     decontamination,
@@ -13,10 +14,12 @@ from meterline.llm import (
     licence_scan,
     main_text,
     near_duplicates,
+    repeated_lines,
     repeated_passages,
     secret_scan,
     source_mixing,
     token_counts,
+    whitening,
 )
 
 CONTEXT_TOKENS = 4096
@@ -24,6 +27,7 @@ BENCHMARK_WINDOW = 10
 SHINGLE_WORDS = 3
 SIMHASH_BITS = 2
 REPEAT_BYTES = 400
+WHITENED_COMPONENTS = 16
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +87,15 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in each document."""
     return licence_scan.licence_report(table(spark, folder, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that an earlier document holds."""
+    kept = repeated_lines.without_repeated_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its 16 leading principal components, scaled to unit variance."""
+    codes = whitening.grid_codes(F.col("embedding"))
+    return whitening.whiten(table(spark, folder, "embeddings"), "vec_id", codes, WHITENED_COMPONENTS)
