@@ -31,6 +31,8 @@ LEAST_CHARACTERS = 10
 LEAST_DOCUMENTS = 2
 # Keys in a shard: its arrays take about 5 MB.
 SHARD_KEYS = 1 << 18
+# Documents whose lines may probe one shard, on average.
+SHARD_DOCUMENTS = 50_000
 # A line is common if it makes up this share of all repeated lines. There are at most as
 # many such lines as the inverse of the share.
 COMMON_SHARE = 1e-5
@@ -230,7 +232,7 @@ def without_repeated_lines(docs: DataFrame, common_share: float = COMMON_SHARE)
     total, distinct = lines.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.count(F.lit(1))).first()
     is_common = F.col("documents") >= F.lit(total * common_share)
     common = _index_of(lines.where(is_common).toPandas())
-    shards = -(-distinct // SHARD_KEYS) or 1
+    shards = 1 + distinct // SHARD_KEYS + texts.count() // SHARD_DOCUMENTS
     shard = F.pmod("high", F.lit(shards)).cast("long")
     index = lines.where(~is_common).withColumn("shard", shard).groupBy("shard").applyInPandas(
         _shard_index, "shard bigint, documents binary, data binary"
