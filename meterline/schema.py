@@ -91,3 +91,5 @@ RUN_SCHEMA = StructType(
 LOADED = "loaded"
 REJECTED = "rejected"
 PREFLIGHT_FAILED = "preflight_failed"
+MISSING = "missing"
+NOT_UTF8 = "not_utf8"

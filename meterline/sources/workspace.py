@@ -39,6 +39,12 @@ def new_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds path, and path as it names it."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
+
+
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder for intermediate copies, removed when the block ends."""
@@ -46,8 +52,8 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        fs, folder = file_system(spark, path)
+        fs.delete(folder, True)
 
 
 def written(path: str, *parts: DataFrame) -> DataFrame:
@@ -66,6 +72,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = new_location(spark, purpose)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    fs, folder = file_system(spark, path)
+    fs.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
