@@ -29,6 +29,7 @@ from meterline.operators.staging import check_lines, preflight, stage_records, s
 from meterline.schema import CSV_FIELD_COUNT, FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.fact_table import FactTable
+from meterline.sources.versioned_table import VersionedTable
 from meterline.sources.workspace import scratch, stored, written
 
 
@@ -130,7 +131,7 @@ def accepted_events(inp: LoadInput) -> DataFrame:
     return first_occurrences(accepted_rows(inp))
 
 
-def new_fact_rows(table: FactTable, winners: DataFrame, months: list[dt.date], load_id: str) -> DataFrame:
+def new_fact_rows(table: FactTable | VersionedTable, winners: DataFrame, months: list[dt.date], load_id: str) -> DataFrame:
     """Those of winners (one row per fingerprint) that the table does not hold yet.
 
     Only the given months are read. The keys already stored are found with a semi
@@ -159,6 +160,27 @@ def touched_months(status: DataFrame) -> list[dt.date]:
     return sorted(r["month"] for r in rows)
 
 
+@dataclass(frozen=True)
+class CheckedInput:
+    """A load's input, checked and deduplicated: one row for each delivery and for each event it may add."""
+
+    status: DataFrame
+    months: list[dt.date]
+    winners: DataFrame | None
+
+
+def check_input(folder: str, inp: LoadInput) -> CheckedInput:
+    """Parse and deduplicate each line once; the results are stored in folder."""
+    lines = written(f"{folder}/lines", *inp.parts)
+    status = written(f"{folder}/status", batch_status(lines, inp.batches))
+    months = touched_months(status)
+    if not months:
+        return CheckedInput(status, months, None)
+    accepted = status.where(F.col("status") == LOADED).select("batch_id", "delivered_at")
+    firsts = first_occurrences(staged_rows(lines).join(accepted, "batch_id"))
+    return CheckedInput(status, months, written(f"{folder}/winners", firsts))
+
+
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:
     """Load the batches of inp into table; returns the per-batch load report.
 
@@ -168,17 +190,13 @@ def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFr
     """
     load_id = load_id or uuid.uuid4().hex
     with scratch(table.spark, "load") as folder:
-        lines = written(f"{folder}/lines", *inp.parts)
-        status = written(f"{folder}/status", batch_status(lines, inp.batches))
-        months = touched_months(status)
+        checked = check_input(folder, inp)
+        if checked.winners is not None:
+            table.append(new_fact_rows(table, checked.winners, checked.months, load_id))
         loaded = F.col("status") == LOADED
-        if months:
-            accepted = status.where(loaded).select("batch_id", "delivered_at")
-            firsts = first_occurrences(staged_rows(lines).join(accepted, "batch_id"))
-            winners = written(f"{folder}/winners", firsts)
-            table.append(new_fact_rows(table, winners, months, load_id))
         inserted = F.when(loaded, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long")
-        report = status.join(appended_per_batch(table, load_id, months), "batch_id", "left").select(
+        appended = appended_per_batch(table, load_id, checked.months)
+        report = checked.status.join(appended, "batch_id", "left").select(
             "batch_id",
             "delivered_as",
             "delivered_at",
