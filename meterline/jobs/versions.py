@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import instant_literal
+from meterline.functions.sql_functions import register_functions
 from meterline.jobs.common import deliveries
+from meterline.operators.star_schema import build_star_schema
 from meterline.plans import versions
+from meterline.plans.loading import delivery_input
 from meterline.sources.versioned_table import VersionedTable
-from meterline.sources.workspace import new_name
+from meterline.sources.workspace import new_location, new_name
 
 DEFAULT_SWITCH = "2026-03-25T00:00:00Z"
 
@@ -47,3 +50,32 @@ def load_across_sessions(
     versions.load_new_deliveries(VersionedTable(later, name), deliveries(later, folder))
     processed = VersionedTable(spark, name).processed()
     return processed.select("batch_id", F.col("run").cast("int").alias("session"), "status", "staged", "inserted")
+
+
+def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored usage table as a star schema; returns its fact table."""
+    batches = deliveries(spark, folder).batches
+    return build_star_schema(loaded_table(spark, folder).stored(), batches, new_location(spark, "star-schema")).events
+
+
+def sql_event_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every delivered record, the record from which the fact table took its event."""
+    register_functions(spark)
+    stored = loaded_table(spark, folder).stored().select(
+        "event_uuid",
+        F.col("source_batch_id").alias("stored_batch_id"),
+        F.col("source_line_no").alias("stored_line_no"),
+    )
+    return spark.sql(
+        """
+        WITH named AS (
+            SELECT batch_id, line_no,
+                   generate_event_uuid(customer_id, event_start_time, event_type, rate_plan_id, charge) AS event_uuid
+            FROM {records}
+        )
+        SELECT batch_id, line_no, event_uuid, stored_batch_id, stored_line_no
+        FROM named LEFT JOIN {stored} USING (event_uuid)
+        """,
+        records=delivery_input(deliveries(spark, folder)).staged,
+        stored=stored,
+    )
