@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.calendar import instant_literal
 from meterline.functions.sql_functions import register_functions
 from meterline.jobs.common import deliveries
+from meterline.operators import trend_deltas
 from meterline.operators.star_schema import build_star_schema
 from meterline.plans import versions
 from meterline.plans.loading import delivery_input
@@ -52,6 +53,12 @@ def load_across_sessions(
     return processed.select("batch_id", F.col("run").cast("int").alias("session"), "status", "staged", "inserted")
 
 
+def trend_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which monthly trend figures each delivery changed, and by how much."""
+    table = loaded_table(spark, folder)
+    return trend_deltas.trend_revisions(table.deltas(), table.processed())
+
+
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """The stored usage table as a star schema; returns its fact table."""
     batches = deliveries(spark, folder).batches

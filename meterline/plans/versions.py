@@ -16,6 +16,8 @@ from meterline.sources.versioned_table import MERGED, Processed, VersionedTable
 from meterline.sources.workspace import scratch
 
 TARGET_FILE_BYTES = 128 << 20
+# Lines of one delivery that a task writes, so that a huge delivery is spread over many.
+TASK_LINES = 1_000_000
 
 MERGE_REPORT = "event_month date, rows bigint, files_before bigint, files_after bigint"
 
@@ -41,7 +43,11 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
             rows = new_fact_rows(table, checked.winners, checked.months, load_id).withColumns(
                 {"unit": F.col("source_batch_id").cast("string"), PARTITION_COLUMN: utc_month_start(F.col("event_start_time"))}
             )
-            pieces = table.write(rows.hint("rebalance", "unit", PARTITION_COLUMN), load_id)
+            tasks = len(processed) + sum(row["staged"] for row in processed) // TASK_LINES
+            part = F.floor(F.col("source_line_no") / TASK_LINES)
+            pieces = table.write(rows.repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part), load_id)
+            if pieces:
+                table.write_deltas(load_id)
         inserted = {unit: sum(piece["rows"] for piece in added) for unit, added in pieces.items()}
         table.commit([Processed(*row, inserted.get(str(row["batch_id"]), 0)) for row in processed], pieces)
 

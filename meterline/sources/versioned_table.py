@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from meterline.operators.trend_deltas import trend_deltas
 from meterline.schema import FACT_COLUMNS, PARTITION_COLUMN, USAGE_FIELDS
 from meterline.sources.fact_table import SORT_COLUMNS, STORED_COLUMNS, prepare_session
 from meterline.sources.workspace import file_system, shared_root
@@ -87,10 +88,15 @@ class VersionedTable:
 
     def pieces(self, version: int | None = None) -> list[Row]:
         """The folders that make up a version, the latest by default."""
-        held, gone = {}, set()
+        return self._pieces(version)[0]
+
+    def _pieces(self, version: int | None) -> tuple[list[Row], set[str]]:
+        """The folders of a version, and the loads of which it lacks some."""
+        held, gone, partial = {}, set(), set()
         for entry in self.log().where("added IS NOT NULL OR removed IS NOT NULL").orderBy("run", "place").collect():
             later = version is not None and entry["version"] is not None and entry["version"] > version
             if later:
+                partial.update(piece["load_id"] for piece in entry["added"])
                 continue
             for piece in entry["removed"] or []:
                 gone.add(_key(piece))
@@ -98,14 +104,17 @@ class VersionedTable:
             held |= {_key(piece): piece for piece in entry["added"] or []}
         if version is not None and version < self.last_version() and gone:
             raise ValueError(f"version {version} of {self.name} was merged with later ones")
-        return list(held.values())
+        return list(held.values()), partial | {load_id for load_id, _, _ in gone}
 
     def last_version(self) -> int:
         return self.log().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
     def stored(self, version: int | None = None) -> DataFrame:
         """All stored columns of a version. Later loads do not change what the result shows."""
-        return self.read(self.pieces(version))
+        pieces, partial = self._pieces(version)
+        # A load that is there as a whole is read by its one folder, which is faster to list.
+        whole = sorted({piece["load_id"] for piece in pieces} - partial)
+        return self._read([(load_id,) for load_id in whole] + [_key(piece) for piece in pieces if piece["load_id"] in partial])
 
     def rows(self, version: int | None = None) -> DataFrame:
         """The fact rows of a version as readers see them."""
@@ -113,10 +122,12 @@ class VersionedTable:
 
     def read(self, pieces: list[Row]) -> DataFrame:
         """All stored columns of some pieces."""
-        if not pieces:
+        return self._read([_key(piece) for piece in pieces])
+
+    def _read(self, folders: list[tuple]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], FILE_SCHEMA).select(*STORED_COLUMNS)
-        paths = [self._path(*_key(piece)) for piece in pieces]
-        return self._files(*paths).select(*STORED_COLUMNS)
+        return self._files(*[self._path(*folder) for folder in folders]).select(*STORED_COLUMNS)
 
     def _files(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(FILE_SCHEMA).option("basePath", f"{self.folder}/data").parquet(*paths)
@@ -124,8 +135,19 @@ class VersionedTable:
     def _path(self, *values: object) -> str:
         return "/".join([f"{self.folder}/data", *[f"{name}={value}" for name, value in zip(FOLDER_COLUMNS, values)]])
 
+    def deltas(self) -> DataFrame:
+        """What each committed delivery added to the analytics, as trend_deltas gives it."""
+        loads = self.log().where("version IS NOT NULL").select(F.explode("added.load_id").alias("load_id")).distinct()
+        paths = [f"{self.folder}/deltas/load_id={row['load_id']}" for row in loads.collect()]
+        none = trend_deltas(self._read([]))
+        return self.spark.read.schema(none.schema).parquet(*paths) if paths else none
+
     # Writing
 
+    def write_deltas(self, load_id: str) -> None:
+        """Write what the rows written under load_id add to the analytics, to be committed with them."""
+        trend_deltas(self._files(self._path(load_id))).write.parquet(f"{self.folder}/deltas/load_id={load_id}")
+
     def write(self, rows: DataFrame, load_id: str) -> dict[str, list[Row]]:
         """Write rows (stored columns and unit) under a new load_id; the new pieces by unit.
 

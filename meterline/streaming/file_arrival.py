@@ -3,12 +3,13 @@
 The stream's source is a landing folder that receives one manifest file per
 delivered usage file (rows shaped like usage_batches). Each micro-batch loads
 its deliveries in (delivered_at, batch_id) order with the same validation and
-deduplication as the batch load. There is no watermark: a file weeks late, or
-an event months old, is loaded like any other, and a repeat is dropped however
-late it comes.
+deduplication as the batch load, and commits each as a version of the fact table.
+What a delivery adds to the analytics is committed with it, so they are current
+without reading the table. There is no watermark: a file weeks late, or an event
+months old, is loaded like any other, and a repeat is dropped however late it comes.
 
-Every side output is keyed by the micro-batch's epoch and written with dynamic
-partition overwrite, and the fact-table load is idempotent, so a micro-batch
+The table remembers processed deliveries, and every side output is keyed by the
+micro-batch's epoch and written with dynamic partition overwrite. So a micro-batch
 that is re-run after a restart rewrites the same rows instead of adding more.
 Progress lives in the checkpoint folder.
 """
@@ -25,12 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.calendar import MICROS_PER_DAY, instant_literal
 from meterline.operators import quality
 from meterline.operators.staging import quarantine
-from meterline.plans.loading import delivery_input, load
-from meterline.plans.views import publish_views
+from meterline.plans.loading import delivery_input
+from meterline.plans.versions import load_new_deliveries
+from meterline.plans.views import publish_version_views
 from meterline.schema import BATCH_SCHEMA, LOADED
 from meterline.sources.deliveries import Deliveries
-from meterline.sources.fact_table import FactTable
-from meterline.sources.workspace import new_location
+from meterline.sources.versioned_table import VersionedTable
+from meterline.sources.workspace import new_location, new_name
 
 # Delivery files per micro-batch.
 FILES_PER_TRIGGER = 32
@@ -40,7 +42,7 @@ FILES_PER_TRIGGER = 32
 class StreamOutputs:
     """Where a delivery stream keeps its table, side outputs and progress."""
 
-    table: FactTable
+    table: VersionedTable
     reports: str
     quarantine: str
     alerts: str
@@ -50,7 +52,7 @@ class StreamOutputs:
     def create(cls, spark: SparkSession) -> "StreamOutputs":
         root = new_location(spark, "delivery-stream")
         return cls(
-            table=FactTable.create(spark),
+            table=VersionedTable(spark, new_name("usage_stream")),
             reports=f"{root}/load_reports",
             quarantine=f"{root}/quarantine",
             alerts=f"{root}/quality_alerts",
@@ -81,7 +83,7 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
-def _quality_alerts(table: FactTable, arrivals: list, loaded: set) -> DataFrame | None:
+def _quality_alerts(table: VersionedTable, arrivals: list, loaded: set) -> DataFrame | None:
     """Both checks right after each loaded delivery, clocked by its arrival.
 
     The table grows only by appends in delivery order, so the table right after
@@ -122,7 +124,6 @@ def process_arrivals(
     arrived: DataFrame, epoch_id: int, deliveries: Deliveries, outputs: StreamOutputs
 ) -> None:
     """Load one micro-batch of arrived deliveries and write its side outputs."""
-    spark = arrived.sparkSession
     batches = arrived.select(*BATCH_SCHEMA.fieldNames())
     # One row per delivery of this micro-batch, bounded by files_per_trigger.
     arrivals = (
@@ -135,17 +136,15 @@ def process_arrivals(
     # Literal ids reach both scans, so a micro-batch reads only its own files' rows.
     own = F.col("batch_id").isin([a["batch_id"] for a in arrivals])
     arrived_only = replace(deliveries, records=deliveries.records.where(own), lines=deliveries.lines.where(own))
-    inp = delivery_input(arrived_only, batches)
-    # The same id when a micro-batch runs again, so that its report counts both attempts.
-    report = load(outputs.table, inp, load_id=f"stream-{epoch_id}")
-    loaded_now = F.col("status") == LOADED
+    load_new_deliveries(outputs.table, arrived_only, batches)
+    report = outputs.table.processed().where(own)
     _write_epoch(report.select("batch_id", "status", "staged", "inserted"), outputs.reports, epoch_id)
-    _write_epoch(quarantine(inp.staged), outputs.quarantine, epoch_id)
-    loaded = {r["batch_id"] for r in report.where(loaded_now).select("batch_id").collect()}
+    _write_epoch(quarantine(delivery_input(arrived_only, batches).staged), outputs.quarantine, epoch_id)
+    loaded = {r["batch_id"] for r in report.where(F.col("status") == LOADED).select("batch_id").collect()}
     alerts = _quality_alerts(outputs.table, arrivals, loaded)
     if alerts is not None:
         _write_epoch(alerts, outputs.alerts, epoch_id)
-    publish_views(spark, outputs.table.name)
+    publish_version_views(outputs.table)
 
 
 def start_delivery_stream(
