@@ -9,8 +9,8 @@ on the batch itself and stored rows never change, this gives exactly the table
 that loading the batches one by one in delivery order gives.
 
 Lines are parsed once and deduplicated once: both results are written to the
-shared folder for the length of the load. Only the months the accepted rows
-fall in are read from the table.
+shared folder for the length of the load. Only the days the accepted rows
+fall on are read from the table.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import utc_month_start
+from meterline.functions.calendar import MICROS_PER_DAY, utc_date
 from meterline.operators.dedup import first_occurrences, not_stored
 from meterline.operators.staging import check_lines, preflight, stage_records, staged_rows
 from meterline.schema import CSV_FIELD_COUNT, FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
@@ -32,6 +32,9 @@ from meterline.sources.fact_table import FactTable
 from meterline.sources.versioned_table import VersionedTable
 from meterline.sources.workspace import scratch, stored, written
 
+# Days without events that a range may contain, which keeps the number of ranges small.
+BRIDGED_DAYS = 3
+
 
 @dataclass(frozen=True)
 class LoadInput:
@@ -78,7 +81,7 @@ def delivery_input(deliveries: Deliveries, batches: DataFrame | None = None) ->
 
 
 def batch_status(lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """One row per batch: status, lines, malformed, staged and the months it touches.
+    """One row per batch: status, lines, malformed, staged and the days of its events.
 
     Status depends on the batch alone: preflight_failed, rejected (any staged
     row not ok) or loaded.
@@ -88,8 +91,8 @@ def batch_status(lines: DataFrame, batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~whole).alias("malformed"),
         F.count_if(whole & ~F.col("row_ok")).alias("bad_rows"),
-        # Distinct UTC months of the batch: bounded by the calendar, not by rows.
-        F.array_sort(F.collect_set(F.when(whole, utc_month_start(F.col("event_start_time"))))).alias("months"),
+        # Distinct UTC days of the batch's events: bounded by the calendar, not by rows.
+        F.array_sort(F.collect_set(F.when(whole, utc_date(F.col("event_start_time"))))).alias("days"),
     )
     text = batches.where("delivered_as = 'text'").select("batch_id")
     checks = preflight(lines.join(text, "batch_id", "left_semi"))
@@ -108,7 +111,7 @@ def batch_status(lines: DataFrame, batches: DataFrame) -> DataFrame:
         F.coalesce("lines", zero).alias("lines"),
         F.coalesce("malformed", zero).alias("malformed"),
         F.when(passed, F.coalesce(F.col("lines") - F.col("malformed"), zero)).otherwise(zero).alias("staged"),
-        "months",
+        "days",
     )
 
 
@@ -131,15 +134,47 @@ def accepted_events(inp: LoadInput) -> DataFrame:
     return first_occurrences(accepted_rows(inp))
 
 
-def new_fact_rows(table: FactTable | VersionedTable, winners: DataFrame, months: list[dt.date], load_id: str) -> DataFrame:
+def months_of(days: list[dt.date]) -> list[dt.date]:
+    """The distinct months of some days, each as its first day."""
+    return sorted({day.replace(day=1) for day in days})
+
+
+def on_days(name: str, days: list[dt.date]) -> Column:
+    """Whether a column of instants falls on one of some UTC days, or in a short gap between them.
+
+    Written as few ranges of the plain column, so that Parquet skips what lies outside.
+    """
+    ranges: list[list[dt.date]] = []
+    for day in sorted(days):
+        if ranges and (day - ranges[-1][1]).days <= BRIDGED_DAYS:
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    start = lambda day: f"timestamp_micros({(day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY})"
+    after = lambda day: start(day + dt.timedelta(days=1))
+    within = [f"{name} >= {start(first)} AND {name} < {after(last)}" for first, last in ranges]
+    return F.expr(" OR ".join(within) or "false")
+
+
+def stored_keys(table: FactTable | VersionedTable, days: list[dt.date]) -> DataFrame:
+    """Fingerprints of stored events that can equal those of events on the given days.
+
+    The start time is part of the fingerprint, so no event of another day can match.
+    """
+    relevant = F.col("event_month").isin(months_of(days)) & on_days("event_start_time", days)
+    return table.stored().where(relevant).select("event_uuid")
+
+
+def new_fact_rows(
+    table: FactTable | VersionedTable, winners: DataFrame, days: list[dt.date], load_id: str
+) -> DataFrame:
     """Those of winners (one row per fingerprint) that the table does not hold yet.
 
-    Only the given months are read. The keys already stored are found with a semi
-    join whose build side is the winners' keys, so a small delivery is broadcast
+    Only stored events of the given days are read. The keys already stored are found with
+    a semi join whose build side is the winners' keys, so a small delivery is broadcast
     against the table instead of the table being shuffled.
     """
-    keys = table.stored().where(F.col("event_month").isin(months)).select("event_uuid")
-    already = keys.join(winners.select("event_uuid"), "event_uuid", "left_semi")
+    already = stored_keys(table, days).join(winners.select("event_uuid"), "event_uuid", "left_semi")
     return not_stored(winners, already).select(
         *FACT_COLUMNS,
         F.col("batch_id").alias("source_batch_id"),
@@ -154,10 +189,10 @@ def appended_per_batch(table: FactTable, load_id: str, months: list[dt.date]) ->
     return mine.groupBy(F.col("source_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("appended"))
 
 
-def touched_months(status: DataFrame) -> list[dt.date]:
-    """Distinct months of the accepted batches (a calendar-bounded list)."""
-    rows = status.where(F.col("status") == LOADED).select(F.explode("months").alias("month")).distinct().collect()
-    return sorted(r["month"] for r in rows)
+def touched_days(status: DataFrame) -> list[dt.date]:
+    """Distinct days of the accepted batches' events (a calendar-bounded list)."""
+    rows = status.where(F.col("status") == LOADED).select(F.explode("days").alias("day")).distinct().collect()
+    return sorted(r["day"] for r in rows)
 
 
 @dataclass(frozen=True)
@@ -165,7 +200,7 @@ class CheckedInput:
     """A load's input, checked and deduplicated: one row for each delivery and for each event it may add."""
 
     status: DataFrame
-    months: list[dt.date]
+    days: list[dt.date]
     winners: DataFrame | None
 
 
@@ -173,12 +208,12 @@ def check_input(folder: str, inp: LoadInput) -> CheckedInput:
     """Parse and deduplicate each line once; the results are stored in folder."""
     lines = written(f"{folder}/lines", *inp.parts)
     status = written(f"{folder}/status", batch_status(lines, inp.batches))
-    months = touched_months(status)
-    if not months:
-        return CheckedInput(status, months, None)
+    days = touched_days(status)
+    if not days:
+        return CheckedInput(status, days, None)
     accepted = status.where(F.col("status") == LOADED).select("batch_id", "delivered_at")
     firsts = first_occurrences(staged_rows(lines).join(accepted, "batch_id"))
-    return CheckedInput(status, months, written(f"{folder}/winners", firsts))
+    return CheckedInput(status, days, written(f"{folder}/winners", firsts))
 
 
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:
@@ -192,10 +227,10 @@ def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFr
     with scratch(table.spark, "load") as folder:
         checked = check_input(folder, inp)
         if checked.winners is not None:
-            table.append(new_fact_rows(table, checked.winners, checked.months, load_id))
+            table.append(new_fact_rows(table, checked.winners, checked.days, load_id))
         loaded = F.col("status") == LOADED
         inserted = F.when(loaded, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long")
-        appended = appended_per_batch(table, load_id, checked.months)
+        appended = appended_per_batch(table, load_id, months_of(checked.days))
         report = checked.status.join(appended, "batch_id", "left").select(
             "batch_id",
             "delivered_as",

@@ -40,7 +40,7 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
         pieces = {}
         if checked.winners is not None:
             load_id = f"load-{uuid.uuid4().hex}"
-            rows = new_fact_rows(table, checked.winners, checked.months, load_id).withColumns(
+            rows = new_fact_rows(table, checked.winners, checked.days, load_id).withColumns(
                 {"unit": F.col("source_batch_id").cast("string"), PARTITION_COLUMN: utc_month_start(F.col("event_start_time"))}
             )
             tasks = len(processed) + sum(row["staged"] for row in processed) // TASK_LINES
