@@ -229,6 +229,12 @@ def approx_batch_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def consistency_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, values that load but make no sense together, to report to the provider."""
+    d = deliveries(spark, folder)
+    return quality.consistency_checks(_all_staged(d), d.batches)
+
+
 def dq_missing_values_staged(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The missing-value check on each typed delivery's records, before loading."""
     d = deliveries(spark, folder)

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import instant_literal, one_day_before
+from meterline.functions.calendar import instant_literal, one_day_before, utc_month_label
+from meterline.operators.star_schema import service_type
 
 MISSING_VALUES = "missing_values"
 FUTURE_DATES = "future_dates"
@@ -131,3 +132,37 @@ def exception_report(error: BaseException) -> list[tuple[int, str, bool, str]]:
     """Rows reporting checks that could not run."""
     message = f"DQ Exception: {error}"
     return [(1, MISSING_VALUES, False, message), (2, FUTURE_DATES, False, message)]
+
+
+def consistency_checks(staged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per delivery, rows whose values load but make no sense together; four checks each.
+
+    duration: not positive; month: not that of the start time in UTC; service_type: not in
+    its standard spelling; start_time: after the delivery arrived. A check skips rows in
+    which a value that it compares is NULL. Failures only warn.
+    """
+    start, label, kind = F.col("event_start_time"), F.col("month"), F.col("event_type")
+    failures = {
+        "duration": F.col("duration") <= 0,
+        "month": label != utc_month_label(start),
+        "service_type": kind != service_type(kind),
+        "start_time": start > F.col("delivered_at"),
+    }
+    judged = staged.join(batches.select("batch_id", "delivered_at"), "batch_id").select(
+        "batch_id", *[failed.alias(f"{name}_failed") for name, failed in failures.items()]
+    )
+    counts = judged.groupBy("batch_id").agg(
+        *[F.count(f"{name}_failed").alias(f"{name}_checked") for name in failures],
+        *[F.count_if(f"{name}_failed").alias(f"{name}_failed") for name in failures],
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    checks = [
+        F.struct(
+            F.lit(name).alias("check"),
+            count(f"{name}_checked").alias("rows_checked"),
+            count(f"{name}_failed").alias("rows_failed"),
+            (count(f"{name}_failed") == 0).alias("passed"),
+        )
+        for name in failures
+    ]
+    return batches.select("batch_id").join(counts, "batch_id", "left").select("batch_id", F.inline(F.array(*checks)))

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import pytest
 
+from meterline.operators import quality
+from meterline.operators.staging import stage_records
 from meterline.plans import history
 from meterline.plans.loading import delivery_input
 from tests.builders import batch, deliveries, record
@@ -60,3 +62,36 @@ def test_movement_leaves_out_future_events(inp):
 
 def test_lost_usage_of_a_failed_delivery(inp):
     assert rows(history.failed_delivery_recovery(inp), "batch_id") == [(3, 2, 1, 1, Decimal("4.00000000"), 1, None)]
+
+
+def test_moves_between_rate_plans(spark):
+    # Made-up events: customer 1 changes plans, skips a month and has a tie; customer 2 stays.
+    uses = [
+        (1, "2024-03-02", 7, "1"), (1, "2024-03-03", 7, "1"), (1, "2024-03-04", 5, "1"),
+        (1, "2024-05-01", 9, "2"), (1, "2024-05-02", 8, "-3"), (2, "2024-03-31", 7, "4"), (2, "2024-05-31", 7, "0"),
+        (3, "2025-01-01", 7, "1"),
+    ]
+    records = [record(1, n, who, f"{day}T23:00:00Z", "SMS", plan, charge) for n, (who, day, plan, charge) in enumerate(uses)]
+    inp = delivery_input(deliveries(spark, [batch(1, "typed", "2024-08-05T00:00:00Z")], records))
+    march, may = dt.date(2024, 3, 1), dt.date(2024, 5, 1)
+    assert rows(history.rate_plan_migration(inp), "event_month", "from_plan", "to_plan") == [
+        (march, None, 7, 2, Decimal(0), Decimal(7)),
+        (may, 7, 7, 1, Decimal(4), Decimal(0)),
+        (may, 7, 8, 1, Decimal(3), Decimal(-1)),
+    ]
+
+
+def test_values_that_make_no_sense_together(spark):
+    # Made-up records; the second delivery is empty.
+    records = [
+        record(1, 1, 1, "2024-07-31T23:30:00Z", "SMS", 1, "1", duration=0.0, month="2024-08"),
+        record(1, 2, 1, "2024-08-01T00:00:00Z", "sms", 1, "1", duration=-1.0, month="2024-08"),
+        record(1, 3, 1, "2024-08-05T00:00:00.000001Z", "VOICE_HD", 1, "1", duration=None, month=None),
+        record(1, 4, None, None, None, 1, "1", duration=3.0, month="2024-08"),
+    ]
+    d = deliveries(spark, [batch(n, "typed", "2024-08-05T00:00:00Z") for n in (1, 2)], records)
+    found = quality.consistency_checks(stage_records(d.records), d.batches)
+    assert rows(found, "batch_id", "check") == [
+        (1, "duration", 3, 2, False), (1, "month", 2, 1, False), (1, "service_type", 3, 1, False), (1, "start_time", 3, 1, False),
+        *[(2, check, 0, 0, True) for check in ("duration", "month", "service_type", "start_time")],
+    ]
