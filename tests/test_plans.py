@@ -57,7 +57,8 @@ def test_load_reads_only_touched_months(spark):
     table, d = loaded_table(spark)
     winners = within_batch_survivors(typed_input(d).staged)
     plan = plan_of(new_fact_rows(table, winners, [dt.date(2024, 8, 1), dt.date(2024, 7, 1)], "x"))
-    assert "event_month#" in plan and "IN (2024-08-01,2024-07-01)" in plan
+    assert "event_month#" in plan and "IN (2024-07-01,2024-08-01)" in plan
+    assert "GreaterThanOrEqual(event_start_time" in plan
 
 
 def test_reports_store_no_table(spark, small):
