@@ -9,7 +9,9 @@ Viterbi decoding finds the best labels of the whole page.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -51,19 +53,45 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element, with what holds for all text in it."""
+
+    tag: str = ""
+    names: frozenset[str] = frozenset()
+    kept: bool = False
+    hidden: bool = False
+    linked: bool = False
+
+
+PAGE = Element()
+
+
 class BlockReader(HTMLParser):
     """Cuts a page into leaf blocks, whatever tags are missing or left over."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset[str], bool]] = []
+        self.open: list[Element] = []
+        # Where in self.open the elements of each tag are.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.blocks: list[Block] = []
         self.current: Block | None = None
 
+    @property
+    def inner(self) -> Element:
+        """The innermost open element."""
+        return self.open[-1] if self.open else PAGE
+
+    def _leave(self, depth: int) -> None:
+        """End all elements but the outermost `depth`."""
+        while len(self.open) > depth:
+            self.places[self.open.pop().tag].pop()
+
     def _leave_head(self) -> None:
         """End the head if it is the innermost open element."""
-        if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+        if self.inner.tag == "head":
+            self._leave(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -79,39 +107,45 @@ class BlockReader(HTMLParser):
             self._close_open(ENDS.get(tag, set()) | {"p"})
         given = dict(attrs)
         words = NAME_PART.findall(f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower())
-        above = self.open[-1][1] if self.open else frozenset()
-        kept = "keep" in given or bool(self.open and self.open[-1][2])
-        self.open.append((tag, above | {tag, *words}, kept))
-
-    def _close_open(self, tags: set[str]) -> None:
-        """End elements that cannot hold the new one."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                del self.open[at:]
-            elif self.open[at][0] in CONTAINERS:
-                return
+        above, names = self.inner, {tag, *words}
+        self.places[tag].append(len(self.open))
+        self.open.append(
+            Element(
+                tag,
+                above.names if names <= above.names else above.names | names,
+                above.kept or "keep" in given,
+                above.hidden or tag in HIDDEN,
+                above.linked or tag == "a",
+            )
+        )
+
+    def _close_open(self, tags: Iterable[str]) -> None:
+        """End elements that cannot hold the new one, up to the innermost container."""
+        container = max((self.places[tag][-1] for tag in CONTAINERS if self.places[tag]), default=-1)
+        for tag in tags:
+            places = self.places[tag]
+            first = bisect_right(places, container)
+            if first < len(places):
+                self._leave(places[first])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.current = None
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
+        if self.places[tag]:
+            self._leave(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._leave_head()
-        if any(name in HIDDEN for name, _, _ in self.open):
+        if self.inner.hidden:
             return
         if self.current is None:
             if not data.strip():
                 return
-            _, names, kept = self.open[-1] if self.open else ("", frozenset(), False)
-            self.current = Block(names, kept)
+            self.current = Block(self.inner.names, self.inner.kept)
             self.blocks.append(self.current)
         self.current.parts.append(data)
-        if any(name == "a" for name, _, _ in self.open):
+        if self.inner.linked:
             self.current.linked += len(data)
 
 

@@ -8,6 +8,8 @@ secret forms are random, and plain words are ordinary.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,46 @@ ORDINARY = r"[A-Za-z][a-z]{7,}"
 # Code points of the models' alphabet.
 SYMBOLS = 128
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+# Totals that are gathered into one array before the next begins.
+BLOCK = 256
+# Below and above all positions.
+NOWHERE = -(1 << 31)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], start: int) -> Column:
+    """Running totals of an array of integers: combine (a sum, a maximum) applied from start on.
+
+    Each total that joins an array copies it. So totals are found within blocks, and what
+    comes before each block is added afterwards.
+    """
+
+    def totals(block: Column) -> Column:
+        def add(state: Column, value: Column) -> Column:
+            total = combine(state["last"], value)
+            return F.struct(total.alias("last"), F.concat(state["all"], F.array(total)).alias("all"))
+
+        nothing = F.struct(F.lit(start).alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(block, nothing, add, lambda state: state["all"])
+
+    def joined(blocks: Column) -> Column:
+        whole = totals(F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(start))))
+        before = F.slice(F.concat(F.array(F.lit(start)), whole), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda block, b: F.transform(block, lambda total: combine(b, total))))
+
+    def in_blocks(values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int"))
+        return once(F.transform(numbers, lambda i: totals(F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))), joined)
+
+    return once(values, in_blocks)
+
+
+def plus(a: Column, b: Column) -> Column:
+    return a + b
 
 
 def matches(text: Column, pattern: str, kind: int) -> Column:
@@ -34,19 +76,17 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
     the text between them.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>").alias("all"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["end"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        one = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("end"), F.concat(state["all"], F.array(one)).alias("all"))
+    def placed(both: Column) -> Column:
+        # One gap more than matches: the text behind the last match gets a null match.
+        length = lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0))
+        ends = running(F.zip_with(both["gaps"], both["found"], length), plus, 0)
+        span = lambda match, end: F.struct(
+            (end - F.length(match)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match.alias("match")
+        )
+        return F.filter(F.zip_with(both["found"], ends, span), lambda span: span["match"].isNotNull())
 
-    # One gap more than matches: the text behind the last match gets a null match.
-    pairs = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    every = F.aggregate(pairs, start, add, lambda state: state["all"])
-    return F.filter(every, lambda span: span["match"].isNotNull())
+    return once(F.struct(found.alias("found"), F.split(text, pattern, -1).alias("gaps")), placed)
 
 
 def may_hold_secrets(text: Column) -> Column:
@@ -108,38 +148,52 @@ def fit_ratio(labelled: DataFrame) -> list[float]:
 
 def ratio_of(string: Column, ratio: Column) -> Column:
     """Summed log-likelihood ratio of a string of key characters."""
-    code = lambda at: F.ascii(F.substring(string, at, F.lit(1)))
-    pair = lambda at: F.element_at(ratio, code(at) * SYMBOLS + code(at + 1) + 1)
-    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), lambda total, at: total + pair(at))
 
+    def summed(codes: Column) -> Column:
+        following = F.slice(codes, F.lit(2), F.size(codes))
+        # The last character has none behind it.
+        pair = lambda a, b: F.coalesce(F.element_at(ratio, a * SYMBOLS + b + 1), F.lit(0.0))
+        return F.aggregate(F.zip_with(codes, following, pair), F.lit(0.0), plus)
 
-def find_secrets(docs: DataFrame, training_rows: int = 3_000, least_ratio: float = 1.0) -> DataFrame:
-    """Adds the array column `secrets` (start, kind, end; sorted) to the rows of docs.
+    return once(F.transform(F.split(string, ""), F.ascii), summed)
+
+
+def without_overlaps(known: Column, guessed: Column) -> Column:
+    """Known spans, and guessed ones that overlap none of them, in order of (start, kind)."""
+
+    def clear(spans: Column) -> Column:
+        of_known = lambda value: lambda span: F.when(span["kind"] < 3, value(span)).otherwise(F.lit(NOWHERE))
+        # The furthest end of known spans so far, and the nearest start of those still to come (negated).
+        reach = running(F.transform(spans, of_known(lambda span: span["end"])), F.greatest, NOWHERE)
+        ahead = F.reverse(running(F.transform(F.reverse(spans), of_known(lambda span: -span["start"])), F.greatest, NOWHERE))
+        around = F.zip_with(reach, ahead, lambda r, a: F.struct(r.alias("reach"), a.alias("ahead")))
+        kept = lambda span, near: F.when(
+            (span["kind"] < 3) | ((near["reach"] <= span["start"]) & (near["ahead"] <= -span["end"])),
+            F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end")),
+        )
+        return F.filter(F.zip_with(spans, around, kept), lambda span: span.isNotNull())
+
+    return once(F.array_sort(F.concat(known, guessed)), clear)
+
+
+def secret_spans(docs: DataFrame, training_rows: int = 3_000, least_ratio: float = 1.0) -> Column:
+    """Secrets in the column text of docs: an array of start, kind and end, sorted.
 
     kind numbers KINDS. Candidates count as secrets if their log-likelihood ratio is at
     least least_ratio per character, they mix digits and letters, and no known form
     overlaps them. The models learn from a sample of about training_rows documents of
-    the same table. A null text has no secrets; extra columns stay as they are.
+    docs, which needs doc_id too. A null text has no secrets.
     """
     fitted = fit_ratio(labelled_strings(docs.select("doc_id", "text"), training_rows))
     ratio = F.split(F.lit(",".join(map(str, fitted))), ",").cast("array<double>")
-    known = known_secrets(F.col("text"))
     looks_random = lambda span: (
         span["match"].rlike("[0-9]")
         & span["match"].rlike("[A-Za-z]")
         & (ratio_of(span["match"], ratio) >= least_ratio * F.length(span["match"]))
     )
     guessed = F.filter(matches(F.col("text"), CANDIDATE, 3), looks_random)
-
-    def merged(both: Column) -> Column:
-        overlaps = lambda span: F.exists(both["known"], lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return F.array_sort(F.concat(both["known"], F.filter(both["guessed"], lambda span: ~overlaps(span))))
-
-    # A one-element array lets both lists be computed once and used several times.
-    both = F.array(F.struct(known.alias("known"), guessed.alias("guessed")))
-    spans = F.flatten(F.transform(both, merged))
-    spans = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return docs.withColumn("secrets", F.when(may_hold_secrets(F.col("text")), spans).otherwise(F.array().cast(SPAN)))
+    spans = without_overlaps(known_secrets(F.col("text")), guessed)
+    return F.when(may_hold_secrets(F.col("text")), spans).otherwise(F.array().cast(SPAN))
 
 
 def listed(spans: Column) -> Column:
@@ -151,7 +205,7 @@ def listed(spans: Column) -> Column:
 
 def secret_report(docs: DataFrame) -> DataFrame:
     """Secrets of each row of docs: counts of the known forms, a hash of their spans, all spans."""
-    found = find_secrets(docs.select("doc_id", "text"))
+    found = docs.select("doc_id", secret_spans(docs).alias("secrets"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     known = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select(
@@ -164,20 +218,30 @@ def secret_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def masked(text: Column, spans: Column, mark: str) -> Column:
+    """text with its spans (sorted by start) replaced by mark; overlapping ones by one mark."""
+
+    def pieces(both: Column) -> Column:
+        # Four bytes for each code point, so that pieces are cut without counting through the text.
+        wide, spans = both["wide"], both["spans"]
+        reach = running(F.transform(spans, lambda span: span["end"]), F.greatest, 0)
+
+        def piece(before: Column, span: Column) -> Column:
+            until = F.coalesce(span["start"], (F.octet_length(wide) / 4).cast("int"))
+            between = F.decode(F.substring(wide, before * 4 + 1, F.greatest(until - before, F.lit(0)) * 4), "UTF-32")
+            return F.when(span.isNull(), between).when(until >= before, F.concat(between, F.lit(mark))).otherwise("")
+
+        # The text behind the last span has no span of its own.
+        return F.array_join(F.zip_with(F.concat(F.array(F.lit(0)), reach), spans, piece), "")
+
+    return once(F.struct(F.encode(text, "UTF-32").alias("wide"), spans.alias("spans")), pieces)
+
+
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """docs with each secret in text replaced by mark; overlapping ones by one mark.
 
-    All other text and all columns stay as they are.
+    All other text and all columns stay as they are, whatever their names.
     """
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
-
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["end"] + 1, span["start"] - state["end"])
-        fresh = span["start"] >= state["end"]
-        marked = F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["end"], span["end"]).alias("end"), marked.alias("out"))
-
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["end"] + 1, F.length("text")))
-    found = find_secrets(docs)
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), "text", secret_spans(docs).alias("secrets"))
+    clean = F.when(F.size("secrets") > 0, masked(F.col("text"), F.col("secrets"), mark)).otherwise(F.col("text"))
+    return found.select(*[clean.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
