@@ -33,8 +33,11 @@ CHUNK_BITS = 20
 CHUNK = 1 << CHUNK_BITS
 TEXT = ["text_a", "text_b"]
 TABLE_ROWS = 200_000
+# A key is dealt over several tasks if it holds more rows than this, and more than a thousandth of all.
+COMMON_ROWS = 10_000
 # Windows in a stretch, round by round after the first.
 WIDTHS = (48, 8, 1)
+ADDED = ("n_bytes", "kept", "n_removed", "n_spans")
 PLACE = [*TEXT, "base", "first", "last"]
 STRETCH = "text_a long, text_b long, base long, first long, last long, key long, whole long"
 
@@ -114,7 +117,7 @@ def find_stretches(texts: DataFrame, window: int) -> DataFrame:
     return long_enough.mapInPandas(scan, STRETCH)
 
 
-def cut_out(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+def cut_out(texts: DataFrame, places: DataFrame, common: DataFrame, window: int) -> DataFrame:
     """The bytes of each place, once, however many copies its text has."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,7 +129,8 @@ def cut_out(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=[*TEXT, "base", "start", "data"])
 
     ranges = places.groupBy(*TEXT).agg(F.collect_list(F.struct("base", "first", "last")).alias("ranges"))
-    found = texts.join(ranges, TEXT).mapInPandas(scan, "text_a long, text_b long, base long, start long, data binary")
+    held = spread_join(texts, ranges, TEXT, common).select(*TEXT, "text", "ranges")
+    found = held.mapInPandas(scan, "text_a long, text_b long, base long, start long, data binary")
     return found.dropDuplicates([*TEXT, "base", "start"])
 
 
@@ -159,27 +163,51 @@ def cut_stretches(places: DataFrame, pieces: DataFrame, width: int, window: int)
     return joined.select(*PLACE, "start", "data").mapInPandas(scan, STRETCH)
 
 
+def common_keys(counts: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Keys that hold many of total rows, at most a thousand, and over how many tasks to deal each.
+
+    counts has one row for each key, with its number of rows in n.
+    """
+    share = max(COMMON_ROWS, total // 1000)
+    return counts.where(F.col("n") > share).select(*keys, F.ceil(F.col("n") / share).alias("parts"))
+
+
+def spread_join(rows: DataFrame, found: DataFrame, keys: list[str], common: DataFrame, how: str = "inner") -> DataFrame:
+    """rows joined with found, which has one row for each key; no task gets all rows of a common key."""
+    common = F.broadcast(common)
+    part = F.coalesce(F.monotonically_increasing_id() % F.col("parts"), F.lit(0))
+    dealt = rows.join(common, keys, "left").withColumn("part", part).drop("parts")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+    copied = found.join(common, keys, "left").withColumn("part", parts).drop("parts")
+    return dealt.join(copied, [*keys, "part"], how).drop("part")
+
+
 def settle(every: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Spans of stretches that are repeated as a whole, and places where keys stand in others."""
     keys = every.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")
     )
-    shared = stored(every.join(keys.where("n > 1").select("key", "mixed"), "key"), "shared-stretches")
+    keys = stored(keys.where("n > 1"), "shared-keys")
+    common = common_keys(keys, ["key"], every.count())
+    shared = stored(spread_join(every, keys.select("key", "mixed"), ["key"], common), "shared-stretches")
     wholes = shared.groupBy("whole").agg(
         F.count(F.lit(1)).alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct(*PLACE)).alias("place")
     )
     wholes = stored(wholes, "stretch-counts")
-    equal = shared.join(wholes.where("n > 1").select("whole"), "whole")
+    common = common_keys(wholes, ["whole"], shared.count())
+    equal = spread_join(shared, wholes.where("n > 1").select("whole"), ["whole"], common)
     spans = equal.select(*TEXT, F.col("first").alias("start"), (F.col("last") + window).alias("end"))
     # One of several equal stretches stands for all of them.
     return spans, wholes.where("mixed").select("place.*")
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """Byte spans (start, end) of each distinct text that repeated windows cover."""
-    texts = docs.select(*text_identity(F.col("text")), "text")
+def repeated_spans(texts: DataFrame, common: DataFrame, window: int) -> DataFrame:
+    """Byte spans (start, end) of each distinct text that repeated windows cover.
+
+    texts has the columns of TEXT and text, and common lists texts with very many copies.
+    """
     spans, places = settle(stored(find_stretches(texts, window), "stretches"), window)
-    pieces = stored(cut_out(texts, places, window), "pieces")
+    pieces = stored(cut_out(texts, places, common, window), "pieces")
     for width in (width for width in WIDTHS if width <= window - SEED_BYTES):
         more, places = settle(stored(cut_stretches(places, pieces, width, window), "stretches"), window)
         spans = spans.union(more)
@@ -192,11 +220,16 @@ def without_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
     A byte goes if a string of `window` bytes that covers it also starts anywhere else in
     the corpus, in the same text or another; all copies go, and texts are judged as given.
     Null texts count as empty. Texts shorter than window stay whole. window must exceed 32.
+    Columns of docs that have the names of new ones are replaced; all others stay.
     """
-    filled = docs.withColumn("filled", F.coalesce("text", F.lit("")))
-    spans = repeated_spans(filled.select(F.col("filled").alias("text")), window)
+    text = F.coalesce("text", F.lit(""))
+    own = [name for name in docs.columns if name not in ADDED]
+    rows = docs.select(F.struct(*own).alias("row"), *text_identity(text), text.alias("text"))
+    copies = rows.groupBy(*TEXT).agg(F.count(F.lit(1)).alias("n"))
+    common = stored(common_keys(copies, TEXT, docs.count()), "common-texts")
+    spans = repeated_spans(rows.drop("row"), common, window)
     spans = spans.groupBy(*TEXT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = filled.select("*", *text_identity(F.col("filled"))).join(spans, TEXT, "left")
+    marked = spread_join(rows, spans, TEXT, common, "left")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -214,9 +247,8 @@ def without_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
             rows.append((np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), runs))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    done = marked.withColumn("cut", cut("filled", "spans"))
-    size = F.octet_length("filled").cast("long").alias("n_bytes")
-    return done.select(*[docs[name] for name in docs.columns], size, "cut.*")
+    done = marked.withColumn("cut", cut("text", "spans"))
+    return done.select("row.*", F.octet_length("text").cast("long").alias("n_bytes"), "cut.*")
 
 
 def repeat_report(docs: DataFrame, window: int = 400) -> DataFrame:
