@@ -246,6 +246,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     start, end, start, end, …; and items, the distinct ids of the items found, sorted
     as strings. Null texts and texts without words have none of these. An item
     without words is never found; one without an id counts in runs but not in items.
+    A column of docs that is called `shared` is replaced.
     The benchmark is searched for in blocks of bounded size, one pass over a text each.
     """
     share = docs.sparkSession.sparkContext.broadcast

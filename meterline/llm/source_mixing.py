@@ -3,8 +3,9 @@
 A source whose target exceeds its size is repeated in complete epochs. What is left
 of the target is a fractional epoch: each document draws an exponential key, scaled
 by its quality weight, and the documents with the least keys fill the budget
-(Efraimidis and Spirakis). Keys are cut into narrow ranges, whose sizes are summed
-first, so only the range in which a budget ends needs its documents in order.
+(Efraimidis and Spirakis). Keys are cut into wide ranges and these into narrow ones. Their
+sizes are summed first, so only the narrow range in which a budget ends needs its
+documents in order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"
 LEAST_WEIGHT = 0.05
 # Documents that a range of keys holds on average within all documents.
 RANGE_ROWS = 500
+# Narrow ranges in a wide one.
+WIDE = 4096
 # Logarithms of keys: few lie below the least one, and none of the least weight above the greatest.
 LEAST_LOG = -18.0
 LOG_WIDTH = 25.0
@@ -94,6 +97,20 @@ def key_range(ranges: Column) -> Column:
     return F.greatest(F.lit(0), F.least(F.floor(place * ranges), ranges - 1))
 
 
+def range_of_end(sums: DataFrame, rests: DataFrame) -> DataFrame:
+    """Per source: the range of keys in which its budget ends (last_range), and what is left of it there.
+
+    sums has the words of each source and range, and rests the budget (rest) of each plan_source.
+    """
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
+    return (
+        sums.withColumn("before", before)
+        .join(rests, F.col("source").eqNullSafe(F.col("plan_source")))
+        .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
+        .select("plan_source", F.col("range").alias("last_range"), (F.col("rest") - F.col("before")).alias("rest"))
+    )
+
+
 def plan_mix(drawn: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Per source: its size and target, its complete epochs, and the last key of the rest.
 
@@ -113,14 +130,15 @@ def plan_mix(drawn: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: i
     same_source = F.col("source").eqNullSafe(F.col("plan_source"))
 
     ranged = drawn.select("source", "mix_size", "mix_key", key_range(ranges).alias("range"))
-    sums = ranged.groupBy("source", "range").agg(F.sum("mix_size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
-    last = (
-        sums.withColumn("before", before)
-        .join(budgets.select("plan_source", "budget"), same_source)
-        .where((F.col("before") <= F.col("budget")) & (F.col("before") + F.col("words") > F.col("budget")))
-        .select("plan_source", F.col("range").alias("last_range"), (F.col("budget") - F.col("before")).alias("rest"))
+    sums = stored(ranged.groupBy("source", "range").agg(F.sum("mix_size").alias("words")), "mix-ranges")
+    wide = sums.groupBy("source", F.floor(F.col("range") / WIDE).alias("range")).agg(F.sum("words").alias("words"))
+    widest = range_of_end(wide, budgets.select("plan_source", F.col("budget").alias("rest")))
+    narrow = sums.join(
+        widest.select(F.col("plan_source").alias("wide_source"), "last_range"),
+        F.col("source").eqNullSafe(F.col("wide_source")) & (F.floor(F.col("range") / WIDE) == F.col("last_range")),
+        "left_semi",
     )
+    last = range_of_end(narrow, widest.select("plan_source", "rest"))
     # In the range where a budget ends, a document is taken if over half of it fits.
     through = F.sum("mix_size").over(Window.partitionBy("source").orderBy("mix_key"))
     fits = through - F.col("mix_size") / 2 <= F.col("rest")
