@@ -37,15 +37,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     digest = F.sha2(F.to_json(F.struct(*docs.columns)), 256)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
     groups = near_duplicates.near_duplicate_groups(docs.select(rank.alias("doc_id"), "text"), SHINGLE_WORDS, SIMHASH_BITS)
-    firsts = groups.select(F.col("component_id")["digest"].alias("row_digest")).distinct()
-    kept = docs.withColumn("row_digest", digest).join(firsts, "row_digest", "left_semi")
-    return kept.dropDuplicates(["row_digest"]).drop("row_digest")
+    firsts = groups.select(F.col("component_id")["digest"].alias("digest")).distinct()
+    rows = docs.select(digest.alias("digest"), F.struct(*docs.columns).alias("row"))
+    return rows.join(firsts, "digest", "left_semi").dropDuplicates(["digest"]).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat a passage of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, table(spark, folder, "benchmark"), BENCHMARK_WINDOW)
-    return found.where(F.size("shared.runs") == 0).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = decontamination.find_benchmark_passages(rows, table(spark, folder, "benchmark"), BENCHMARK_WINDOW)
+    return found.where(F.size("shared.runs") == 0).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
