@@ -172,8 +172,8 @@ def conversion_failures(converted: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(staged: DataFrame) -> DataFrame:
-    """Staged rows that would make their delivery fail, with the columns at fault."""
+def quarantine(staged: DataFrame, *more: str) -> DataFrame:
+    """Staged rows that would make their delivery fail, with the columns at fault and any more asked for."""
     return staged.where(~F.col("row_ok")).select(
-        "batch_id", "line_no", "invalid_fields", "missing_fields"
+        "batch_id", "line_no", *more, "invalid_fields", "missing_fields"
     )

@@ -199,6 +199,7 @@ def touched_days(status: DataFrame) -> list[dt.date]:
 class CheckedInput:
     """A load's input, checked and deduplicated: one row for each delivery and for each event it may add."""
 
+    staged: DataFrame
     status: DataFrame
     days: list[dt.date]
     winners: DataFrame | None
@@ -210,10 +211,10 @@ def check_input(folder: str, inp: LoadInput) -> CheckedInput:
     status = written(f"{folder}/status", batch_status(lines, inp.batches))
     days = touched_days(status)
     if not days:
-        return CheckedInput(status, days, None)
+        return CheckedInput(staged_rows(lines), status, days, None)
     accepted = status.where(F.col("status") == LOADED).select("batch_id", "delivered_at")
     firsts = first_occurrences(staged_rows(lines).join(accepted, "batch_id"))
-    return CheckedInput(status, days, written(f"{folder}/winners", firsts))
+    return CheckedInput(staged_rows(lines), status, days, written(f"{folder}/winners", firsts))
 
 
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_month_start
+from meterline.operators.staging import quarantine
 from meterline.plans.loading import check_input, delivery_input, new_fact_rows
-from meterline.schema import PARTITION_COLUMN
+from meterline.schema import LOADED, PARTITION_COLUMN
 from meterline.sources.deliveries import Deliveries
-from meterline.sources.versioned_table import MERGED, Processed, VersionedTable
+from meterline.sources.versioned_table import MERGED, QUARANTINE, Processed, VersionedTable
 from meterline.sources.workspace import scratch
 
 TARGET_FILE_BYTES = 128 << 20
@@ -27,7 +28,8 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
 
     They are checked and deduplicated together, as in one pass over all of them in order
     of arrival, and then committed together, each as a version of its own. Failed
-    deliveries are recorded too and not tried again. Reading and writing grow with the
+    deliveries are recorded too and not tried again, and their bad records quarantined.
+    Deliveries are checked with the rows of erased customers, which are not stored. Reading and writing grow with the
     events; the driver handles one record for each delivery and month.
     """
     chosen = deliveries.batches if batches is None else batches
@@ -37,26 +39,35 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
         processed = checked.status.orderBy("delivered_at", "batch_id").select("batch_id", "status", "staged").collect()
         if not processed:
             return
-        pieces = {}
+        pieces, load_id = {}, f"load-{uuid.uuid4().hex}"
+        if any(row["status"] != LOADED for row in processed):
+            table.write_side(QUARANTINE, load_id, quarantine(checked.staged, "customer_id"))
         if checked.winners is not None:
-            load_id = f"load-{uuid.uuid4().hex}"
-            rows = new_fact_rows(table, checked.winners, checked.days, load_id).withColumns(
-                {"unit": F.col("source_batch_id").cast("string"), PARTITION_COLUMN: utc_month_start(F.col("event_start_time"))}
-            )
+            rows = new_fact_rows(table, checked.winners, checked.days, load_id)
+            rows = rows.join(table.erased(), "customer_id", "left_anti")
             tasks = len(processed) + sum(row["staged"] for row in processed) // TASK_LINES
-            part = F.floor(F.col("source_line_no") / TASK_LINES)
-            pieces = table.write(rows.repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part), load_id)
+            pieces = table.write(by_delivery(rows, tasks), load_id)
             if pieces:
                 table.write_deltas(load_id)
         inserted = {unit: sum(piece["rows"] for piece in added) for unit, added in pieces.items()}
-        table.commit([Processed(*row, inserted.get(str(row["batch_id"]), 0)) for row in processed], pieces)
+        table.commit([Processed(*row, inserted.get(str(row["batch_id"]), 0)) for row in processed], pieces, load_id)
+
+
+def by_delivery(rows: DataFrame, tasks: int) -> DataFrame:
+    """Rows to store, dealt so that a delivery's rows of one month mostly share a file."""
+    rows = rows.withColumns(
+        {"unit": F.col("source_batch_id").cast("string"), PARTITION_COLUMN: utc_month_start(F.col("event_start_time"))}
+    )
+    part = F.floor(F.col("source_line_no") / TASK_LINES)
+    return rows.repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part)
 
 
 def version_history(table: VersionedTable) -> DataFrame:
     """For each version: the delivery that made it, and rows, customers and charge of the whole table then.
 
     Versions only add rows, so one pass over the latest tells them all: a row shows from
-    the version of its delivery on, and a customer from the first of their rows on.
+    the version of its delivery on, and a customer from the first of their rows on. Withdrawn
+    deliveries and erased customers are left out, as if they had never been there.
     """
     versions = table.processed().where("version IS NOT NULL").select("version", "batch_id")
     rows = table.stored().join(versions, F.col("source_batch_id") == F.col("batch_id"))

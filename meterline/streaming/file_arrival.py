@@ -5,7 +5,7 @@ delivered usage file (rows shaped like usage_batches). Each micro-batch loads
 its deliveries in (delivered_at, batch_id) order with the same validation and
 deduplication as the batch load, and commits each as a version of the fact table.
 What a delivery adds to the analytics is committed with it, so they are current
-without reading the table. There is no watermark: a file weeks late, or an event
+without reading the table, and so are the records that made it fail. There is no watermark: a file weeks late, or an event
 months old, is loaded like any other, and a repeat is dropped however late it comes.
 
 The table remembers processed deliveries, and every side output is keyed by the
@@ -25,8 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.calendar import MICROS_PER_DAY, instant_literal
 from meterline.operators import quality
-from meterline.operators.staging import quarantine
-from meterline.plans.loading import delivery_input
 from meterline.plans.versions import load_new_deliveries
 from meterline.plans.views import publish_version_views
 from meterline.schema import BATCH_SCHEMA, LOADED
@@ -44,7 +42,6 @@ class StreamOutputs:
 
     table: VersionedTable
     reports: str
-    quarantine: str
     alerts: str
     checkpoint: str
 
@@ -54,7 +51,6 @@ class StreamOutputs:
         return cls(
             table=VersionedTable(spark, new_name("usage_stream")),
             reports=f"{root}/load_reports",
-            quarantine=f"{root}/quarantine",
             alerts=f"{root}/quality_alerts",
             checkpoint=f"{root}/checkpoint",
         )
@@ -69,7 +65,6 @@ class StreamOutputs:
 
 
 REPORT_SCHEMA = "batch_id bigint, status string, staged bigint, inserted bigint"
-QUARANTINE_SCHEMA = "batch_id bigint, line_no bigint, invalid_fields array<string>, missing_fields array<string>"
 ALERT_SCHEMA = "batch_id bigint, total_rows_checked bigint, future_date_count bigint, passed boolean"
 
 
@@ -139,7 +134,6 @@ def process_arrivals(
     load_new_deliveries(outputs.table, arrived_only, batches)
     report = outputs.table.processed().where(own)
     _write_epoch(report.select("batch_id", "status", "staged", "inserted"), outputs.reports, epoch_id)
-    _write_epoch(quarantine(delivery_input(arrived_only, batches).staged), outputs.quarantine, epoch_id)
     loaded = {r["batch_id"] for r in report.where(F.col("status") == LOADED).select("batch_id").collect()}
     alerts = _quality_alerts(outputs.table, arrivals, loaded)
     if alerts is not None:
