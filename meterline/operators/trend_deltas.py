@@ -1,19 +1,22 @@
 """Analytics kept up to date by what each delivery adds, without reading stored events again.
 
-A delta holds, for one delivery and group, the added events, duration and charge, and the
-customers as bitmaps of 32,768 ids each. Bitmaps of several deliveries combine exactly, so
-distinct customers stay exact however often a customer comes back.
+A delta holds, for one delivery and group, the added events, duration and charge, and the ids
+of the customers. Distinct customers stay exact however often a customer comes back, and all
+deltas together hold no more ids than two for each event, however many deliveries there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The groups of the two published analytics.
 DISTRIBUTION = ("event_type", "rate_plan_id")
 TRENDS = ("month", "event_type")
 GROUP_COLUMNS = ("month", "event_type", "rate_plan_id")
+# Customer ids that lie this near share a delta, which bounds the ids that one holds.
+RANGE_BITS = 17
+SUMS = ("events", "duration", "charge")
 
 
 def trend_deltas(added: DataFrame) -> DataFrame:
@@ -23,8 +26,8 @@ def trend_deltas(added: DataFrame) -> DataFrame:
         *GROUP_COLUMNS,
         "duration",
         "charge",
-        F.bitmap_bucket_number("customer_id").alias("bucket"),
-        F.bitmap_bit_position("customer_id").alias("bit"),
+        F.shiftright("customer_id", RANGE_BITS).alias("bucket"),
+        "customer_id",
     )
     keys = ["batch_id", "bucket", "event_type"]
     sets = [[*keys, "rate_plan_id"], [*keys, "month"]]
@@ -33,16 +36,26 @@ def trend_deltas(added: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.sum("duration").alias("duration"),
         F.sum("charge").cast("decimal(28,8)").alias("charge"),
-        F.bitmap_construct_agg("bit").alias("customers"),
+        F.collect_set("customer_id").alias("customers"),
     )
 
 
+def _by_customer(deltas: DataFrame, *columns: str) -> DataFrame:
+    """One row for each customer of a delta; the delta's sums stand in the first of them only."""
+    once = lambda name: F.when(F.col("place") == 0, F.col(name)).alias(name)
+    rows = deltas.select(*columns, *SUMS, F.posexplode("customers").alias("place", "customer_id"))
+    return rows.select(*columns, "customer_id", *[once(name) for name in SUMS])
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in SUMS]
+
+
 def _current(deltas: DataFrame, groups: tuple[str, ...]) -> DataFrame:
-    """Totals of each group over all deltas; each bitmap bucket is combined on its own."""
+    """Totals of each group over all deltas; each customer of a group is combined first."""
     own = deltas.where(F.col("by_plan") == F.lit(groups == DISTRIBUTION))
-    sums = [F.sum(name).alias(name) for name in ("events", "duration", "charge")]
-    buckets = own.groupBy(*groups, "bucket").agg(*sums, F.bitmap_count(F.bitmap_or_agg("customers")).alias("customers"))
-    return buckets.groupBy(*groups).agg(*sums, F.sum("customers").alias("customers"))
+    customers = _by_customer(own, *groups).groupBy(*groups, "customer_id").agg(*_sums())
+    return customers.groupBy(*groups).agg(*_sums(), F.count(F.lit(1)).alias("customers"))
 
 
 def usage_distribution(deltas: DataFrame) -> DataFrame:
@@ -80,13 +93,16 @@ def monthly_trends(deltas: DataFrame) -> DataFrame:
 def trend_revisions(deltas: DataFrame, versions: DataFrame) -> DataFrame:
     """How each delivery changed the monthly trends; versions gives their order by batch_id.
 
-    A delivery's new customers are those that the combined bitmap gains with it.
+    A delivery's new customers are those whose first version in the group is its own.
     """
     own = deltas.where("NOT by_plan").join(versions.select("batch_id", "version"), "batch_id")
-    so_far = Window.partitionBy("month", "event_type", "bucket").orderBy("version")
-    known = own.withColumn("known", F.bitmap_count(F.bitmap_or_agg("customers").over(so_far)))
-    gained = F.col("known") - F.coalesce(F.lag("known").over(so_far), F.lit(0))
-    revised = known.withColumn("gained", gained).groupBy("batch_id", "version", "month", "event_type").agg(
+    place = F.struct("version", "batch_id").alias("place")
+    changes = own.select(place, "month", "event_type", *SUMS, F.lit(0).alias("gained"))
+    customers = own.select(place, "month", "event_type", F.explode("customers").alias("customer_id"))
+    first = customers.groupBy("month", "event_type", "customer_id").agg(F.min("place").alias("place"))
+    nothing = [F.lit(None).cast(own.schema[name].dataType).alias(name) for name in SUMS]
+    gained = first.select("place", "month", "event_type", *nothing, F.lit(1).alias("gained"))
+    revised = changes.unionByName(gained).groupBy("place.batch_id", "place.version", "month", "event_type").agg(
         F.sum("events").alias("events_added"),
         F.sum("gained").alias("customers_added"),
         F.coalesce(F.sum("duration"), F.lit(0.0)).alias("duration_added"),

@@ -4,19 +4,30 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterline.operators.dedup import first_occurrences
 from meterline.operators.trend_deltas import trend_deltas
 from meterline.plans.loading import delivery_input
-from meterline.plans.versions import by_delivery
+from meterline.plans.versions import by_delivery, grouped
 from meterline.schema import FACT_COLUMNS, PARTITION_COLUMN
 from meterline.sources.deliveries import Deliveries
-from meterline.sources.versioned_table import DELTAS, ERASED, MERGED, QUARANTINE, VersionedTable
+from meterline.sources.versioned_table import DELTAS, ERASED, FOLDER_COLUMNS, QUARANTINE, VersionedTable
 from meterline.sources.workspace import stored
 
 
+def _place(piece: Row) -> tuple:
+    return tuple(piece[name] for name in FOLDER_COLUMNS)
+
+
+def spread(rows: DataFrame, pieces: list[Row]) -> DataFrame:
+    """What stays of some pieces, dealt so that each is written as about as many files as before."""
+    most = max((piece["files"] for piece in pieces), default=1)
+    part = F.pmod(F.xxhash64("event_uuid"), F.lit(most))
+    return rows.repartition(max(1, sum(piece["files"] for piece in pieces)), "unit", PARTITION_COLUMN, part)
+
+
 def recall_deliveries(table: VersionedTable, deliveries: Deliveries, recalled: DataFrame) -> None:
     """Withdraw loaded deliveries (batch_id of recalled), as if they had never been loaded.
 
@@ -24,31 +35,34 @@ def recall_deliveries(table: VersionedTable, deliveries: Deliveries, recalled: D
     other events of the recalled deliveries go. Deliveries that failed, were recalled before
     or are not loaded yet change nothing, and a recalled one is never loaded again.
 
-    A delivery's own folders leave the table without being read in full; only months whose files
-    were merged are rewritten. Versions from before the recall stay readable.
+    Only files that hold rows of recalled deliveries are rewritten, and those that hold nothing
+    else just leave the table. Versions from before the recall stay readable.
     """
     ids = sorted(row["batch_id"] for row in table.standing().join(recalled.select("batch_id").distinct(), "batch_id").collect())
     if not ids:
         return
     load_id = f"recall-{uuid.uuid4().hex}"
     theirs = F.col("source_batch_id").isin(ids)
-    own = [piece for piece in table.pieces() if piece["unit"] in set(map(str, ids))]
-    merged = [piece for piece in table.pieces() if piece["unit"] == MERGED]
-    months = {row[0] for row in table.read(merged).where(theirs).select(PARTITION_COLUMN).distinct().collect()}
-    merged = [piece for piece in merged if piece[PARTITION_COLUMN] in months]
+    held = table.read(table.pieces()).groupBy(*FOLDER_COLUMNS).agg(F.count_if(theirs).alias("theirs"), F.count_if(~theirs).alias("others"))
+    others = {tuple(row)[:3]: row["others"] for row in held.where("theirs > 0").collect()}
+    old = [piece for piece in table.pieces() if _place(piece) in others]
+    mixed = [piece for piece in old if others[_place(piece)]]
 
-    gone = stored(table.read(own + merged).where(theirs).select("event_uuid"), "withdrawn-events")
+    gone = stored(table.read(old).where(theirs).select("event_uuid"), "withdrawn-events")
     standing = deliveries.batches.join(table.standing().where(~F.col("batch_id").isin(ids)), "batch_id", "left_semi")
     copies = delivery_input(deliveries, standing).parsed().staged.join(gone, "event_uuid", "left_semi")
-    restored = first_occurrences(copies.join(standing.select("batch_id", "delivered_at"), "batch_id")).select(
+    firsts = first_occurrences(copies.join(standing.select("batch_id", "delivered_at"), "batch_id")).select(
         *FACT_COLUMNS, F.col("batch_id").alias("source_batch_id"), F.col("line_no").alias("source_line_no")
     )
-    restored = by_delivery(restored.join(table.erased(), "customer_id", "left_anti"), len(ids))
-    kept = table.read(merged).where(~theirs).drop("load_id")
-    pieces = table.write(restored.unionByName(kept.repartition(max(1, len(merged)), PARTITION_COLUMN)), load_id)
+    restored = stored(firsts.join(table.erased(), "customer_id", "left_anti"), "restored-events")
+    order = [row["batch_id"] for row in standing.orderBy("delivered_at", "batch_id").select("batch_id").collect()]
+    units = grouped(order, sum(piece["rows"] for piece in old))
+    parts = by_delivery(restored, units, max(1, len(set(units.values()))))
+    kept = table.read(mixed).where(~theirs).drop("load_id")
+    pieces = table.write(parts.unionByName(spread(kept, mixed)), load_id)
     if pieces:
-        table.write_deltas(load_id)
-    table.withdraw(ids, own + merged, [piece for unit in pieces.values() for piece in unit], load_id)
+        table.write_side(DELTAS, load_id, trend_deltas(restored))
+    table.withdraw(ids, old, [piece for unit in pieces.values() for piece in unit], load_id)
 
 
 def erase_customers(table: VersionedTable, customers: DataFrame) -> DataFrame:
@@ -66,13 +80,12 @@ def erase_customers(table: VersionedTable, customers: DataFrame) -> DataFrame:
     erased = stored(
         theirs.groupBy("customer_id", "load_id", "unit", PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows")), "erased-rows"
     )
-    place = ("load_id", "unit", PARTITION_COLUMN)
-    touched = {tuple(row) for row in erased.select(*place).distinct().collect()}
-    old = [piece for piece in pieces if tuple(piece[name] for name in place) in touched]
-    untouched = [piece for piece in pieces if piece not in old]
+    touched = {tuple(row) for row in erased.select(*FOLDER_COLUMNS).distinct().collect()}
+    old = [piece for piece in pieces if _place(piece) in touched]
+    untouched = [piece for piece in pieces if _place(piece) not in touched]
 
     kept = table.read(old).join(asked, "customer_id", "left_anti").drop("load_id")
-    written = table.write(kept.repartition(max(1, len(old)), "unit", PARTITION_COLUMN), load_id)
+    written = table.write(spread(kept, old), load_id)
     new = [piece for unit in written.values() for piece in unit]
     table.write_side(DELTAS, load_id, trend_deltas(table.read(untouched + new)))
     table.write_side(QUARANTINE, load_id, table.quarantined().join(asked, "customer_id", "left_anti"))

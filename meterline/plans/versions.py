@@ -19,6 +19,10 @@ from meterline.sources.workspace import scratch
 TARGET_FILE_BYTES = 128 << 20
 # Lines of one delivery that a task writes, so that a huge delivery is spread over many.
 TASK_LINES = 1_000_000
+# Deliveries of one load keep files of their own up to this number. More are dealt to so many groups of
+# neighbours, or to more if a group would hold over GROUP_LINES lines: files grow with the events, not in number.
+GROUPS = 32
+GROUP_LINES = 10_000_000
 
 MERGE_REPORT = "event_month date, rows bigint, files_before bigint, files_after bigint"
 
@@ -45,18 +49,32 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
         if checked.winners is not None:
             rows = new_fact_rows(table, checked.winners, checked.days, load_id)
             rows = rows.join(table.erased(), "customer_id", "left_anti")
-            tasks = len(processed) + sum(row["staged"] for row in processed) // TASK_LINES
-            pieces = table.write(by_delivery(rows, tasks), load_id)
+            units = grouped([row["batch_id"] for row in processed], sum(row["staged"] for row in processed))
+            tasks = len(set(units.values())) + sum(row["staged"] for row in processed) // TASK_LINES
+            pieces = table.write(by_delivery(rows, units, tasks), load_id)
             if pieces:
                 table.write_deltas(load_id)
-        inserted = {unit: sum(piece["rows"] for piece in added) for unit, added in pieces.items()}
-        table.commit([Processed(*row, inserted.get(str(row["batch_id"]), 0)) for row in processed], pieces, load_id)
-
-
-def by_delivery(rows: DataFrame, tasks: int) -> DataFrame:
-    """Rows to store, dealt so that a delivery's rows of one month mostly share a file."""
-    rows = rows.withColumns(
-        {"unit": F.col("source_batch_id").cast("string"), PARTITION_COLUMN: utc_month_start(F.col("event_start_time"))}
+        inserted = table.rows_by_delivery(load_id) if pieces else {}
+        first = {}
+        for row in processed:
+            if row["batch_id"] in inserted:
+                first.setdefault(units[row["batch_id"]], row["batch_id"])
+        added = {first[unit]: found for unit, found in pieces.items()}
+        table.commit([Processed(*row, inserted.get(row["batch_id"], 0)) for row in processed], added, load_id)
+
+
+def grouped(batch_ids: list[int], lines: int) -> dict[int, str]:
+    """The group of deliveries that each delivery shares files with, named by its first one."""
+    groups = min(len(batch_ids), max(GROUPS, lines // GROUP_LINES))
+    size = -(-len(batch_ids) // max(1, groups))
+    return {batch_id: str(batch_ids[place - place % size]) for place, batch_id in enumerate(batch_ids)}
+
+
+def by_delivery(rows: DataFrame, units: dict[int, str], tasks: int) -> DataFrame:
+    """Rows to store, dealt so that the rows of one month from one group of deliveries mostly share a file."""
+    named = rows.sparkSession.createDataFrame(list(units.items()), "source_batch_id bigint, unit string")
+    rows = rows.join(F.broadcast(named), "source_batch_id").withColumn(
+        PARTITION_COLUMN, utc_month_start(F.col("event_start_time"))
     )
     part = F.floor(F.col("source_line_no") / TASK_LINES)
     return rows.repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part)

@@ -27,9 +27,10 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from meterline.operators.trend_deltas import trend_deltas
 from meterline.schema import FACT_COLUMNS, LOADED, PARTITION_COLUMN, USAGE_FIELDS
 from meterline.sources.fact_table import SORT_COLUMNS, STORED_COLUMNS, prepare_session
-from meterline.sources.workspace import file_system, shared_root
+from meterline.sources.workspace import COMPRESSION, file_system, shared_root
 
-# A folder of files that appear and disappear together: rows of one month from one delivery, or merged ones.
+# A folder of files that appear and disappear together: rows of one month from one delivery or
+# from neighbours that were loaded together, or merged ones.
 PIECE = "struct<load_id: string, unit: string, event_month: date, rows: bigint, files: bigint, bytes: bigint>"
 LOG_SCHEMA = (
     "run bigint, place bigint, batch_id bigint, status string, staged bigint, inserted bigint, version bigint, "
@@ -129,6 +130,14 @@ class VersionedTable:
 
     def stored(self, version: int | None = None) -> DataFrame:
         """All stored columns of a version. Later loads do not change what the result shows."""
+        rows = self._stored(version)
+        if version is None or version >= self.last_version():
+            return rows
+        # Deliveries that were loaded together may share files.
+        later = self.processed().where(F.col("version") > version).select(F.col("batch_id").alias("source_batch_id"))
+        return rows.join(later, "source_batch_id", "left_anti").select(*STORED_COLUMNS)
+
+    def _stored(self, version: int | None) -> DataFrame:
         pieces, partial = self._pieces(version)
         # A load that is there as a whole is read by its one folder, which is faster to list.
         whole = sorted({piece["load_id"] for piece in pieces} - partial)
@@ -180,7 +189,7 @@ class VersionedTable:
 
     def write_side(self, kind: str, load_id: str, rows: DataFrame) -> None:
         """Write what a load keeps beside its rows; it counts once a commit names it."""
-        rows.write.parquet(self._side_path(kind, load_id))
+        rows.write.option("compression", COMPRESSION).parquet(self._side_path(kind, load_id))
         self._written_sides.add((kind, load_id))
 
     def write_deltas(self, load_id: str) -> None:
@@ -199,6 +208,8 @@ class VersionedTable:
             out.write.mode("append")
             .option("parquet.bloom.filter.enabled#customer_id", "true")
             .option("parquet.bloom.filter.adaptive.enabled", "true")
+            .option("parquet.bloom.filter.candidates.number", "8")
+            .option("compression", COMPRESSION)
             .partitionBy(*FOLDER_COLUMNS)
             .parquet(f"{self.folder}/data")
         )
@@ -217,17 +228,23 @@ class VersionedTable:
             self._written.add(_key(piece))
         return found
 
-    def commit(self, deliveries: list[Processed], pieces: dict[str, list[Row]], load_id: str) -> None:
+    def rows_by_delivery(self, load_id: str) -> dict[int, int]:
+        """Rows that a load wrote for each delivery."""
+        counts = self._files(self._path(load_id)).groupBy("source_batch_id").count()
+        return {row["source_batch_id"]: row["count"] for row in counts.toLocalIterator()}
+
+    def commit(self, deliveries: list[Processed], pieces: dict[int, list[Row]], load_id: str) -> None:
         """Make deliveries part of the table, in order; each that adds rows makes a version.
 
-        What was written beside the rows under load_id becomes part of the table too.
+        pieces has the new pieces by the first delivery with rows in them. What was written
+        beside the rows under load_id becomes part of the table too.
         """
         run, version = self._last_run() + 1, self.last_version()
         entries = [self._sides_of(load_id)]
         for delivery in deliveries:
-            added = pieces.get(str(delivery.batch_id))
-            version += bool(added)
-            entry = {**vars(delivery), "version": version if added else None}
+            version += bool(delivery.inserted)
+            entry = {**vars(delivery), "version": version if delivery.inserted else None}
+            added = pieces.get(delivery.batch_id)
             entries.append(entry | {"added": [piece.asDict() for piece in added or []] or None})
         self._append(run, entries)
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from meterline.jobs.versions import DEFAULT_SWITCH
 from meterline.functions.calendar import instant_literal
+from meterline.plans import versions
 from meterline.plans.loading import accepted_events, delivery_input
+from meterline.plans.removal import recall_deliveries
 from meterline.plans.versions import load_new_deliveries, merge_small_files, version_history
 from meterline.schema import FACT_COLUMNS
 from meterline.sources.deliveries import Deliveries
@@ -91,6 +93,19 @@ def test_versions_stay_as_they_were(spark, four_deliveries):
         assert tuple(counts) == tuple(row)[2:]
 
 
+def test_many_deliveries_share_files(spark, four_deliveries, monkeypatch):
+    monkeypatch.setattr(versions, "GROUPS", 1)
+    table = VersionedTable(spark, new_name("usage"))
+    load_new_deliveries(table, four_deliveries)
+    pieces = table.pieces()
+    assert len(pieces) == len({piece["event_month"] for piece in pieces})
+    for version, last in enumerate((1, 2, 4), 1):
+        assert values(table.rows(version)) == values(accepted_events(delivery_input(four_deliveries, first(four_deliveries, last))))
+    recall_deliveries(table, four_deliveries, first(four_deliveries, 1))
+    others = four_deliveries.batches.where("batch_id > 1")
+    assert values(table.rows()) == values(accepted_events(delivery_input(four_deliveries, others)))
+
+
 def test_another_load_in_between_is_noticed(spark, four_deliveries):
     table = VersionedTable(spark, new_name("usage"))
     load_new_deliveries(table, four_deliveries, first(four_deliveries, 1))
