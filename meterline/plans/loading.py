@@ -8,8 +8,9 @@ dropped, and the rest is appended in one write. Because validity depends only
 on the batch itself and stored rows never change, this gives exactly the table
 that loading the batches one by one in delivery order gives.
 
-Lines are parsed once and deduplicated once: both results are written to the
-shared folder for the length of the load. Only the days the accepted rows
+Raw lines are parsed once and deliveries deduplicated once: both results are
+written to the shared folder for the length of the load. Typed records are read
+where they lie. Only the days the accepted rows
 fall on are read from the table.
 """
 
@@ -205,15 +206,22 @@ class CheckedInput:
     winners: DataFrame | None
 
 
+def checked_lines(folder: str, inp: LoadInput) -> DataFrame:
+    """All checked lines of inp. Raw lines are parsed once, into folder."""
+    text = [] if inp.text is None else [written(f"{folder}/lines", inp.text)]
+    return reduce(DataFrame.unionByName, text if inp.typed is None else [inp.typed, *text])
+
+
 def check_input(folder: str, inp: LoadInput) -> CheckedInput:
     """Parse and deduplicate each line once; the results are stored in folder."""
-    lines = written(f"{folder}/lines", *inp.parts)
+    lines = checked_lines(folder, inp)
     status = written(f"{folder}/status", batch_status(lines, inp.batches))
     days = touched_days(status)
     if not days:
         return CheckedInput(staged_rows(lines), status, days, None)
     accepted = status.where(F.col("status") == LOADED).select("batch_id", "delivered_at")
-    firsts = first_occurrences(staged_rows(lines).join(accepted, "batch_id"))
+    events = staged_rows(lines).select("batch_id", "line_no", *FACT_COLUMNS)
+    firsts = first_occurrences(events.join(accepted, "batch_id"))
     return CheckedInput(staged_rows(lines), status, days, written(f"{folder}/winners", firsts))
 
 

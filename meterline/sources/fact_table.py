@@ -25,7 +25,7 @@ from meterline.schema import (
     PARTITION_COLUMN,
     USAGE_FIELDS,
 )
-from meterline.sources.workspace import new_name, shared_root
+from meterline.sources.workspace import COMPRESSION, new_name, shared_root
 
 DATABASE = "meterline"
 DATA_COLUMNS: tuple[str, ...] = FACT_COLUMNS + LINEAGE_COLUMNS
@@ -87,7 +87,7 @@ class FactTable:
         qualified = f"{ensure_database(spark, database)}.{name or new_name('usage_fact')}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns()}) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COLUMN}) OPTIONS ({BLOOM_OPTIONS})"
+            f"PARTITIONED BY ({PARTITION_COLUMN}) OPTIONS ({BLOOM_OPTIONS}, 'compression' '{COMPRESSION}')"
         )
         return cls(spark, qualified)
 
