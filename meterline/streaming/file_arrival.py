@@ -25,15 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.calendar import MICROS_PER_DAY, instant_literal
 from meterline.operators import quality
+from meterline.operators.timeline import check_counts
 from meterline.plans.versions import load_new_deliveries
 from meterline.plans.views import publish_version_views
 from meterline.schema import BATCH_SCHEMA, LOADED
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.versioned_table import VersionedTable
-from meterline.sources.workspace import new_location, new_name
-
-# Delivery files per micro-batch.
-FILES_PER_TRIGGER = 32
+from meterline.sources.workspace import new_location, new_name, stored
 
 
 @dataclass(frozen=True)
@@ -83,31 +81,25 @@ def _quality_alerts(table: VersionedTable, arrivals: list, loaded: set) -> DataF
 
     The table grows only by appends in delivery order, so the table right after
     delivery i holds every row except those appended by later deliveries of
-    this micro-batch. All deliveries are checked in one aggregation.
+    this micro-batch. All deliveries are checked in one pass over the rows.
     """
     checked = [a for a in arrivals if a["batch_id"] in loaded]
     if not checked:
         return None
     spark = table.spark
-    aggs = []
-    earliest = _instant(min(a["delivered_micros"] for a in checked))
-    for i, a in enumerate(checked):
-        later = [b["batch_id"] for b in checked[i + 1 :]]
-        visible = ~F.col("source_batch_id").isin(later) if later else F.lit(True)
-        as_of = instant_literal(_instant(a["delivered_micros"]))
-        ts = F.col("event_start_time")
-        aggs.append(F.count_if(visible & quality.in_recent_window(ts, as_of)).alias(f"recent_{i}"))
-        aggs.append(F.count_if(visible & quality.is_future(ts, as_of)).alias(f"future_{i}"))
-    start = earliest - dt.timedelta(microseconds=MICROS_PER_DAY)
+    clocks = [a["delivered_micros"] for a in checked]
+    start = _instant(clocks[0]) - dt.timedelta(microseconds=MICROS_PER_DAY)
     relevant = table.stored().where(
         (F.col("event_month") >= F.lit(start.date().replace(day=1))) & (F.col("event_start_time") >= instant_literal(start))
     )
-    counts = relevant.agg(*aggs).first()
+    places = spark.createDataFrame([(a["batch_id"], place) for place, a in enumerate(checked)], "source_batch_id bigint, place int")
+    seen = relevant.join(F.broadcast(places), "source_batch_id", "left").withColumns(
+        {"since": F.coalesce("place", F.lit(0)), "until": F.lit(len(checked))}
+    )
     rows = []
-    for i, a in enumerate(checked):
-        recent, future = counts[f"recent_{i}"], counts[f"future_{i}"]
-        # Stored rows always carry customer, time and type: the missing-value check passes.
-        rows.append((a["batch_id"], recent, future, future == 0))
+    for delivery, counts in zip(checked, check_counts(seen, clocks)):
+        passed = all(ok for _, _, ok, _ in quality.report_rows(counts))
+        rows.append((delivery["batch_id"], counts["total_rows_checked"], counts["future_date_count"], passed))
     return spark.createDataFrame(rows, ALERT_SCHEMA)
 
 
@@ -119,8 +111,9 @@ def process_arrivals(
     arrived: DataFrame, epoch_id: int, deliveries: Deliveries, outputs: StreamOutputs
 ) -> None:
     """Load one micro-batch of arrived deliveries and write its side outputs."""
-    batches = arrived.select(*BATCH_SCHEMA.fieldNames())
-    # One row per delivery of this micro-batch, bounded by files_per_trigger.
+    # Manifests are many small files, so they are opened once.
+    batches = stored(arrived.select(*BATCH_SCHEMA.fieldNames()), "arrivals")
+    # One small control record for each delivery of this micro-batch.
     arrivals = (
         batches.select("batch_id", F.unix_micros("delivered_at").alias("delivered_micros"))
         .orderBy("delivered_micros", "batch_id")
@@ -128,11 +121,12 @@ def process_arrivals(
     )
     if not arrivals:
         return
-    # Literal ids reach both scans, so a micro-batch reads only its own files' rows.
-    own = F.col("batch_id").isin([a["batch_id"] for a in arrivals])
-    arrived_only = replace(deliveries, records=deliveries.records.where(own), lines=deliveries.lines.where(own))
+    # Literal ids reach both scans, so a micro-batch reads only the rows between its deliveries.
+    ids = [a["batch_id"] for a in arrivals]
+    near = F.col("batch_id").between(min(ids), max(ids))
+    arrived_only = replace(deliveries, records=deliveries.records.where(near), lines=deliveries.lines.where(near))
     load_new_deliveries(outputs.table, arrived_only, batches)
-    report = outputs.table.processed().where(own)
+    report = outputs.table.processed().join(batches.select("batch_id"), "batch_id", "left_semi")
     _write_epoch(report.select("batch_id", "status", "staged", "inserted"), outputs.reports, epoch_id)
     loaded = {r["batch_id"] for r in report.where(F.col("status") == LOADED).select("batch_id").collect()}
     alerts = _quality_alerts(outputs.table, arrivals, loaded)
@@ -146,15 +140,18 @@ def start_delivery_stream(
     landing: str,
     deliveries: Deliveries,
     outputs: StreamOutputs,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start loading manifests as they land; returns the running query."""
-    arrivals = (
-        spark.readStream.schema(BATCH_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+    """Start loading manifests as they land; returns the running query.
+
+    A micro-batch takes all that has arrived, unless files_per_trigger limits it. It costs
+    the same few Spark jobs however many deliveries it holds, so a backlog is best taken whole.
+    """
+    reader = spark.readStream.schema(BATCH_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    arrivals = reader.parquet(landing)
     writer = arrivals.writeStream.foreachBatch(
         lambda df, epoch: process_arrivals(df, epoch, deliveries, outputs)
     ).option("checkpointLocation", outputs.checkpoint)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,8 +12,8 @@ import pyarrow.parquet as pq
 from meterline.plans.loading import delivery_input, load
 from meterline.schema import FACT_COLUMNS
 from meterline.sources.fact_table import FactTable
-from meterline.streaming.file_arrival import REPORT_SCHEMA, StreamOutputs, run_delivery_stream
-from tests.builders import batch, deliveries, record
+from meterline.streaming.file_arrival import ALERT_SCHEMA, REPORT_SCHEMA, StreamOutputs, run_delivery_stream
+from tests.builders import batch, deliveries, record, ts
 
 MANIFEST = pa.schema([
     ("batch_id", pa.int64()), ("file_name", pa.string()), ("delivered_as", pa.string()),
@@ -60,3 +61,23 @@ def test_restarted_stream_equals_batch_load(spark):
         map(tuple, reference.rows().select(*cols).collect())
     )
     assert sum(r["inserted"] for r in report.values()) == outputs.table.rows().count()
+
+
+def test_a_backlog_is_taken_whole(spark):
+    """Each delivery is still checked on the table as it stood right after it."""
+    arrived = [ts("2024-08-01T00:00:00Z") + dt.timedelta(hours=7 * n) for n in range(40)]
+    batches = [(*batch(n, "typed", "2024-08-01T00:00:00Z")[:4], at, None) for n, at in enumerate(arrived)]
+    # Made-up events from a day and a half before their delivery to six days after it, some exactly at its time.
+    events = [(n, at + dt.timedelta(hours=7 * (n % 5) * (n % 7) - 35 + n % 2)) for n, at in enumerate(arrived)]
+    records = [record(n, 1, n, at.isoformat(), "VOICE", 1, "0.5") for n, at in events]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for rank, row in enumerate(batches):
+        land(landing, rank, row)
+    outputs = run_delivery_stream(spark, landing, deliveries(spark, batches, records), StreamOutputs.create(spark))
+    assert outputs.table.processed().select("run").distinct().count() == 1
+    wanted = []
+    for n, clock in enumerate(arrived):
+        there = [at for _, at in events[: n + 1]]
+        future = sum(at > clock for at in there)
+        wanted.append((n, sum(clock - dt.timedelta(days=1) <= at < clock for at in there), future, future == 0))
+    assert sorted(map(tuple, outputs.read(spark, "alerts", ALERT_SCHEMA).collect())) == wanted
