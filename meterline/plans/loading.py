@@ -8,10 +8,10 @@ dropped, and the rest is appended in one write. Because validity depends only
 on the batch itself and stored rows never change, this gives exactly the table
 that loading the batches one by one in delivery order gives.
 
-Raw lines are parsed once and deliveries deduplicated once: both results are
-written to the shared folder for the length of the load. Typed records are read
-where they lie. Only the days the accepted rows
-fall on are read from the table.
+Raw lines are parsed once, into the shared folder for the length of the load. Typed
+records are read where they lie. Stored fingerprints are dropped and the others
+deduplicated in one exchange of the rows. Only the days the accepted rows fall on are
+read from the table, and nothing if it holds none of their months.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import MICROS_PER_DAY, utc_date
+from meterline.functions.fingerprint import packed, unpacked
 from meterline.operators.dedup import first_occurrences, not_stored
 from meterline.operators.staging import check_lines, preflight, stage_records, staged_rows
 from meterline.schema import CSV_FIELD_COUNT, FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
@@ -35,6 +36,8 @@ from meterline.sources.workspace import scratch, stored, written
 
 # Days without events that a range may contain, which keeps the number of ranges small.
 BRIDGED_DAYS = 3
+# Loads of up to so many lines send their fingerprints to the stored ones, rather than the other way round.
+SMALL_LOAD_LINES = 100_000
 
 
 @dataclass(frozen=True)
@@ -171,12 +174,28 @@ def new_fact_rows(
 ) -> DataFrame:
     """Those of winners (one row per fingerprint) that the table does not hold yet.
 
-    Only stored events of the given days are read. The keys already stored are found with
-    a semi join whose build side is the winners' keys, so a small delivery is broadcast
-    against the table instead of the table being shuffled.
+    Only stored events of the given days are read.
     """
-    already = stored_keys(table, days).join(winners.select("event_uuid"), "event_uuid", "left_semi")
-    return not_stored(winners, already).select(
+    return _as_stored(not_stored(winners, stored_keys(table, days)), load_id)
+
+
+def new_events(table: FactTable | VersionedTable, checked: CheckedInput, load_id: str) -> DataFrame:
+    """The first row of each event of checked that the table does not hold yet.
+
+    The fingerprints of a small load are broadcast, so that few stored ones leave their tasks.
+    """
+    events = packed(checked.events)
+    if set(months_of(checked.days)) & set(table.months()):
+        keys = packed(stored_keys(table, checked.days))
+        if checked.lines <= SMALL_LOAD_LINES:
+            keys = keys.join(F.broadcast(events.select("event_uuid")), "event_uuid", "left_semi")
+        events = not_stored(events, keys)
+    return _as_stored(unpacked(first_occurrences(events)), load_id)
+
+
+def _as_stored(rows: DataFrame, load_id: str) -> DataFrame:
+    """Delivered rows with the columns that a fact table stores."""
+    return rows.select(
         *FACT_COLUMNS,
         F.col("batch_id").alias("source_batch_id"),
         F.col("line_no").alias("source_line_no"),
@@ -198,12 +217,13 @@ def touched_days(status: DataFrame) -> list[dt.date]:
 
 @dataclass(frozen=True)
 class CheckedInput:
-    """A load's input, checked and deduplicated: one row for each delivery and for each event it may add."""
+    """A load's input, checked: one row for each delivery, and the rows of those that load, with their number and days."""
 
     staged: DataFrame
     status: DataFrame
     days: list[dt.date]
-    winners: DataFrame | None
+    lines: int
+    events: DataFrame | None
 
 
 def checked_lines(folder: str, inp: LoadInput) -> DataFrame:
@@ -213,16 +233,18 @@ def checked_lines(folder: str, inp: LoadInput) -> DataFrame:
 
 
 def check_input(folder: str, inp: LoadInput) -> CheckedInput:
-    """Parse and deduplicate each line once; the results are stored in folder."""
+    """Parse and check each line once; the results are stored in folder."""
     lines = checked_lines(folder, inp)
     status = written(f"{folder}/status", batch_status(lines, inp.batches))
     days = touched_days(status)
     if not days:
-        return CheckedInput(staged_rows(lines), status, days, None)
-    accepted = status.where(F.col("status") == LOADED).select("batch_id", "delivered_at")
+        return CheckedInput(staged_rows(lines), status, days, 0, None)
+    accepted = status.where(F.col("status") == LOADED)
+    count = accepted.agg(F.sum("staged")).first()[0]
     events = staged_rows(lines).select("batch_id", "line_no", *FACT_COLUMNS)
-    firsts = first_occurrences(events.join(accepted, "batch_id"))
-    return CheckedInput(staged_rows(lines), status, days, written(f"{folder}/winners", firsts))
+    return CheckedInput(
+        staged_rows(lines), status, days, count, events.join(accepted.select("batch_id", "delivered_at"), "batch_id")
+    )
 
 
 def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFrame:
@@ -235,8 +257,8 @@ def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFr
     load_id = load_id or uuid.uuid4().hex
     with scratch(table.spark, "load") as folder:
         checked = check_input(folder, inp)
-        if checked.winners is not None:
-            table.append(new_fact_rows(table, checked.winners, checked.days, load_id))
+        if checked.events is not None:
+            table.append(new_events(table, checked, load_id))
         loaded = F.col("status") == LOADED
         inserted = F.when(loaded, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long")
         appended = appended_per_batch(table, load_id, months_of(checked.days))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_month_start
+from meterline.functions.fingerprint import packed, unpacked
 from meterline.operators.staging import quarantine
-from meterline.plans.loading import check_input, delivery_input, new_fact_rows
+from meterline.plans.loading import check_input, delivery_input, new_events
 from meterline.schema import LOADED, PARTITION_COLUMN
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.versioned_table import MERGED, QUARANTINE, Processed, VersionedTable
@@ -46,8 +47,8 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
         pieces, load_id = {}, f"load-{uuid.uuid4().hex}"
         if any(row["status"] != LOADED for row in processed):
             table.write_side(QUARANTINE, load_id, quarantine(checked.staged, "customer_id"))
-        if checked.winners is not None:
-            rows = new_fact_rows(table, checked.winners, checked.days, load_id)
+        if checked.events is not None:
+            rows = new_events(table, checked, load_id)
             rows = rows.join(table.erased(), "customer_id", "left_anti")
             units = grouped([row["batch_id"] for row in processed], sum(row["staged"] for row in processed))
             tasks = len(set(units.values())) + sum(row["staged"] for row in processed) // TASK_LINES
@@ -77,7 +78,7 @@ def by_delivery(rows: DataFrame, units: dict[int, str], tasks: int) -> DataFrame
         PARTITION_COLUMN, utc_month_start(F.col("event_start_time"))
     )
     part = F.floor(F.col("source_line_no") / TASK_LINES)
-    return rows.repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part)
+    return unpacked(packed(rows).repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part))
 
 
 def version_history(table: VersionedTable) -> DataFrame:

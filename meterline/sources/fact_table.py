@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_month_start
+from meterline.functions.fingerprint import packed, unpacked
 from meterline.schema import (
     FACT_COLUMNS,
     LINEAGE_COLUMNS,
@@ -115,7 +116,7 @@ class FactTable:
         month = utc_month_start(F.col("event_start_time"))
         out = rows.withColumn(PARTITION_COLUMN, month).select(*STORED_COLUMNS)
         if bulk:
-            out = out.repartitionByRange(*SORT_COLUMNS)
+            out = unpacked(packed(out).repartitionByRange(*SORT_COLUMNS))
         else:
             out = out.hint("rebalance", PARTITION_COLUMN)
         out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)

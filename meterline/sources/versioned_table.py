@@ -15,6 +15,7 @@ The table has one writer at a time. Committing over a load that came in between
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections import defaultdict
@@ -108,6 +109,10 @@ class VersionedTable:
         """The folders that make up a version, the latest by default."""
         return self._pieces(version)[0]
 
+    def months(self) -> list[dt.date]:
+        """Months that hold data, from the log; no data is read."""
+        return sorted({piece[PARTITION_COLUMN] for piece in self.pieces()})
+
     def _pieces(self, version: int | None) -> tuple[list[Row], set[str]]:
         """The folders of a version, and the loads of which it lacks some."""
         held, gone, partial, rewritten = {}, set(), set(), False
