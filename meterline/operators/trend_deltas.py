@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 DISTRIBUTION = ("event_type", "rate_plan_id")
 TRENDS = ("month", "event_type")
 GROUP_COLUMNS = ("month", "event_type", "rate_plan_id")
-# Customer ids that lie this near share a delta, which bounds the ids that one holds.
-RANGE_BITS = 17
+# Lines of a delivery that share a delta, which bounds the customers that one holds.
+DELTA_LINES = 1_000_000
 SUMS = ("events", "duration", "charge")
 
 
@@ -26,10 +26,10 @@ def trend_deltas(added: DataFrame) -> DataFrame:
         *GROUP_COLUMNS,
         "duration",
         "charge",
-        F.shiftright("customer_id", RANGE_BITS).alias("bucket"),
+        F.floor(F.col("source_line_no") / DELTA_LINES).alias("part"),
         "customer_id",
     )
-    keys = ["batch_id", "bucket", "event_type"]
+    keys = ["batch_id", "part", "event_type"]
     sets = [[*keys, "rate_plan_id"], [*keys, "month"]]
     return rows.groupingSets(sets, *keys, "month", "rate_plan_id").agg(
         F.grouping("month").cast("boolean").alias("by_plan"),

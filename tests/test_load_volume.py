@@ -6,8 +6,10 @@ import pytest
 
 from meterline.plans import loading
 from meterline.plans.loading import check_input, load, new_events, typed_input
+from meterline.plans.versions import load_new_deliveries
 from meterline.sources.fact_table import FactTable
-from meterline.sources.workspace import scratch
+from meterline.sources.versioned_table import VersionedTable
+from meterline.sources.workspace import new_name, scratch
 from tests.builders import batch, deliveries, record
 
 
@@ -43,3 +45,11 @@ def test_a_load_exchanges_its_rows_once_to_deduplicate_them(spark, two_deliverie
         checked = check_input(folder, typed_input(two_deliveries))
         plan = new_events(table, checked, "x")._jdf.queryExecution().executedPlan().toString()
         assert "event_month" not in plan and plan.count("hashpartitioning(event_uuid") == 1
+
+
+def test_customers_with_distant_numbers_share_a_delta(spark):
+    rows = [record(1, n, n * 50_000_000, "2024-07-01T00:00:00Z", "SMS", 1, "1") for n in range(1, 41)]
+    given = deliveries(spark, [batch(1, "typed", "2024-08-01T00:00:00Z")], rows)
+    table = VersionedTable(spark, new_name("usage"))
+    load_new_deliveries(table, given)
+    assert sorted((row["by_plan"], row["events"], len(row["customers"])) for row in table.deltas().collect()) == [(False, 40, 40), (True, 40, 40)]
