@@ -100,5 +100,6 @@ def blocked_rows(table: VersionedTable, deliveries: Deliveries, since: Column) -
     Only deliveries that loaded count; repeated rows count each time.
     """
     later = deliveries.batches.where(F.col("delivered_at") >= since).join(table.standing(), "batch_id", "left_semi")
-    staged = delivery_input(deliveries, later).parsed().staged.select("customer_id")
+    # Read once, and of a raw line only the customer is converted, so nothing is stored on the way.
+    staged = delivery_input(deliveries, later).staged.select("customer_id")
     return staged.join(table.erased(), "customer_id", "left_semi").groupBy("customer_id").agg(F.count(F.lit(1)).alias("blocked_rows"))

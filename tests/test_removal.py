@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.calendar import instant_literal
 from meterline.operators import trend_deltas
+from meterline.plans import loading
 from meterline.plans.loading import accepted_events, delivery_input
 from meterline.plans.removal import blocked_rows, erase_customers, recall_deliveries
 from meterline.plans.versions import load_new_deliveries, merge_small_files, version_history
@@ -103,3 +104,13 @@ def test_erased_customers_stay_away(spark, given):
     assert {row.customer_id for row in table.erased().collect()} == {2, 4, 99}
     recall(table, given, 1)
     assert not {row.customer_id for row in table.rows().collect()} & {2, 4}
+
+
+def test_blocked_rows_are_counted_without_a_copy_of_the_lines(spark, monkeypatch):
+    lines = [(1, n, f"{n % 2},2024-08-31T08:00:00Z,VOICE,10,0,1,60,{n},2024-08") for n in range(1, 6)]
+    given = deliveries(spark, [batch(1, "text", "2024-09-01T00:00:00Z")], lines=lines)
+    table = VersionedTable(spark, new_name("usage"))
+    erase_customers(table, spark.createDataFrame([(1,)], "customer_id int"))
+    load_new_deliveries(table, given)
+    monkeypatch.setattr(loading, "stored", None)
+    assert [tuple(row) for row in blocked_rows(table, given, instant_literal("2024-09-01T00:00:00Z")).collect()] == [(1, 3)]
