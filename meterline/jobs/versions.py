@@ -68,8 +68,9 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
 def sql_event_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """For every delivered record, the record from which the fact table took its event."""
     register_functions(spark)
+    # Fingerprints are joined as the 16 bytes that their text stands for.
     stored = loaded_table(spark, folder).stored().select(
-        "event_uuid",
+        F.unhex("event_uuid").alias("event"),
         F.col("source_batch_id").alias("stored_batch_id"),
         F.col("source_line_no").alias("stored_line_no"),
     )
@@ -77,11 +78,11 @@ def sql_event_lookup(spark: SparkSession, folder: str) -> DataFrame:
         """
         WITH named AS (
             SELECT batch_id, line_no,
-                   generate_event_uuid(customer_id, event_start_time, event_type, rate_plan_id, charge) AS event_uuid
+                   unhex(generate_event_uuid(customer_id, event_start_time, event_type, rate_plan_id, charge)) AS event
             FROM {records}
         )
-        SELECT batch_id, line_no, event_uuid, stored_batch_id, stored_line_no
-        FROM named LEFT JOIN {stored} USING (event_uuid)
+        SELECT batch_id, line_no, lower(hex(event)) AS event_uuid, stored_batch_id, stored_line_no
+        FROM named LEFT JOIN {stored} USING (event)
         """,
         records=delivery_input(deliveries(spark, folder)).staged,
         stored=stored,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.fingerprint import fingerprint_of
 from meterline.functions.sql_functions import register_functions
+from meterline.jobs import versions
 from meterline.operators.star_schema import build_star_schema, numbered, service_type
 from meterline.plans.versions import load_new_deliveries
 from meterline.schema import RECORD_SCHEMA
@@ -70,3 +71,15 @@ def test_sql_function_equals_the_column(spark, zone):
         assert spark.sql(short).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_events_are_looked_up_by_packed_fingerprints(spark, monkeypatch):
+    # Made-up records: the second repeats the first, the third has no fingerprint and fails its delivery.
+    rows = [record(1, 1, 7, "2024-07-01T00:00:00Z", "SMS", 1, "1"), record(1, 2, 7, "2024-07-01T00:00:00Z", "SMS", 1, "1")]
+    rows.append(record(2, 1, None, "2024-07-01T00:00:00Z", "SMS", 1, "1"))
+    given = deliveries(spark, [batch(n, "typed", f"2024-08-0{n}T00:00:00Z") for n in (1, 2)], rows)
+    monkeypatch.setattr(versions, "deliveries", lambda *_: given)
+    found = versions.sql_event_lookup(spark, "")
+    event = spark.createDataFrame(rows[:1], RECORD_SCHEMA).select(fingerprint_of()).first()[0]
+    assert sorted(map(tuple, found.collect())) == [(1, 1, event, 1, 1), (1, 2, event, 1, 1), (2, 1, None, None, None)]
+    assert "Join LeftOuter, (event#" in found._jdf.queryExecution().optimizedPlan().toString()
