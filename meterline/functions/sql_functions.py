@@ -7,16 +7,7 @@ from pyspark.sql import SparkSession
 # UTC text of an instant, whatever the session's time zone: '2024-09-01 00:00:00.12+00'.
 UTC_TEXT = """
 CREATE OR REPLACE TEMPORARY FUNCTION utc_timestamp_text(moment TIMESTAMP) RETURNS STRING
-RETURN concat(
-    cast(date_from_unix_date(cast((unix_micros(moment) - pmod(unix_micros(moment), 86400000000)) div 86400000000 AS INT)) AS STRING),
-    ' ',
-    lpad(cast(pmod(unix_micros(moment), 86400000000) div 3600000000 AS STRING), 2, '0'),
-    ':',
-    lpad(cast(pmod(unix_micros(moment), 3600000000) div 60000000 AS STRING), 2, '0'),
-    ':',
-    lpad(cast(pmod(unix_micros(moment), 60000000) div 1000000 AS STRING), 2, '0'),
-    rtrim('.', rtrim('0', concat('.', lpad(cast(pmod(unix_micros(moment), 1000000) AS STRING), 6, '0')))),
-    '+00')
+RETURN concat(cast(timestampadd(MICROSECOND, unix_micros(moment), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING), '+00')
 """
 
 EVENT_UUID = """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions import conversions as conv
 from meterline.functions.csv_text import csv_fields
+from meterline.functions.fingerprint import timestamp_text
 
 
 def python_fields(line: str) -> list[str]:
@@ -30,6 +31,19 @@ def test_split_agrees_with_python_csv_on_random_lines(spark):
         assert got[i] == python_fields(line), line
 
 
+def test_a_long_quoted_field_is_split(spark):
+    text = "a,b" * 100_000
+    line = spark.createDataFrame([(f'1,"{text}","c""d"',)], "line string")
+    assert line.select(csv_fields(F.col("line"))).first()[0] == ["1", text, 'c"d']
+
+
+def test_the_text_of_a_time_takes_no_regular_expression(spark):
+    times = spark.sql("SELECT timestamp_micros(m) AS t FROM VALUES (1725148800120000L), (-1L), (0L) AS v(m)")
+    texts = times.select(timestamp_text(F.col("t")).alias("text"))
+    assert [row[0] for row in texts.collect()] == ["2024-09-01 00:00:00.12+00", "1969-12-31 23:59:59.999999+00", "1970-01-01 00:00:00+00"]
+    assert "regexp" not in times.select(timestamp_text(F.col("t")))._jdf.queryExecution().analyzed().toString()
+
+
 def _convert(spark, fn, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     value, ok = fn(F.col("s"))
