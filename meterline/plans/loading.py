@@ -9,9 +9,10 @@ on the batch itself and stored rows never change, this gives exactly the table
 that loading the batches one by one in delivery order gives.
 
 Raw lines are parsed once, into the shared folder for the length of the load. Typed
-records are read where they lie. Stored fingerprints are dropped and the others
-deduplicated in one exchange of the rows. Only the days the accepted rows fall on are
-read from the table, and nothing if it holds none of their months.
+records are read where they lie. If the table holds none of the months of the accepted rows,
+these are exchanged once, by ranges of the order they are stored in, where copies of an event
+meet too. Otherwise stored fingerprints are dropped and the others deduplicated in one
+exchange, and another lays them out; only the days the rows fall on are read from the table.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.calendar import MICROS_PER_DAY, utc_date
-from meterline.functions.fingerprint import packed, unpacked
-from meterline.operators.dedup import first_occurrences, not_stored
+from meterline.functions.calendar import MICROS_PER_DAY, utc_date, utc_month_start
+from meterline.functions.fingerprint import fingerprint_of, packed, unpacked
+from meterline.operators.dedup import first_in_ranges, first_occurrences, not_stored
 from meterline.operators.staging import check_lines, preflight, stage_records, staged_rows
-from meterline.schema import CSV_FIELD_COUNT, FACT_COLUMNS, LOADED, PREFLIGHT_FAILED, REJECTED
+from meterline.schema import CSV_FIELD_COUNT, FACT_COLUMNS, LOADED, PARTITION_COLUMN, PREFLIGHT_FAILED, REJECTED
 from meterline.sources.deliveries import Deliveries
-from meterline.sources.fact_table import FactTable
+from meterline.sources.fact_table import SORT_COLUMNS, FactTable
 from meterline.sources.versioned_table import VersionedTable
 from meterline.sources.workspace import scratch, stored, written
 
@@ -179,13 +180,28 @@ def new_fact_rows(
     return _as_stored(not_stored(winners, stored_keys(table, days)), load_id)
 
 
+def holds_months_of(table: FactTable | VersionedTable, checked: CheckedInput) -> bool:
+    """Whether the table can hold events of checked: whether it has any of their months."""
+    return bool(set(months_of(checked.days)) & set(table.months()))
+
+
+def events_in_ranges(checked: CheckedInput, load_id: str, *order: str) -> DataFrame:
+    """The first row of each event of checked with its month, for tables that hold none of them.
+
+    Tasks hold ranges of order, columns that follow from the event's identity.
+    """
+    rows = checked.events.drop("event_uuid").withColumn(PARTITION_COLUMN, utc_month_start(F.col("event_start_time")))
+    events = first_in_ranges(rows, *order).withColumn("event_uuid", fingerprint_of())
+    return _as_stored(events, load_id, PARTITION_COLUMN)
+
+
 def new_events(table: FactTable | VersionedTable, checked: CheckedInput, load_id: str) -> DataFrame:
     """The first row of each event of checked that the table does not hold yet.
 
     The fingerprints of a small load are broadcast, so that few stored ones leave their tasks.
     """
     events = packed(checked.events)
-    if set(months_of(checked.days)) & set(table.months()):
+    if holds_months_of(table, checked):
         keys = packed(stored_keys(table, checked.days))
         if checked.lines <= SMALL_LOAD_LINES:
             keys = keys.join(F.broadcast(events.select("event_uuid")), "event_uuid", "left_semi")
@@ -193,13 +209,14 @@ def new_events(table: FactTable | VersionedTable, checked: CheckedInput, load_id
     return _as_stored(unpacked(first_occurrences(events)), load_id)
 
 
-def _as_stored(rows: DataFrame, load_id: str) -> DataFrame:
+def _as_stored(rows: DataFrame, load_id: str, *more: str) -> DataFrame:
     """Delivered rows with the columns that a fact table stores."""
     return rows.select(
         *FACT_COLUMNS,
         F.col("batch_id").alias("source_batch_id"),
         F.col("line_no").alias("source_line_no"),
         F.lit(load_id).alias("load_id"),
+        *more,
     )
 
 
@@ -257,8 +274,11 @@ def load(table: FactTable, inp: LoadInput, load_id: str | None = None) -> DataFr
     load_id = load_id or uuid.uuid4().hex
     with scratch(table.spark, "load") as folder:
         checked = check_input(folder, inp)
-        if checked.events is not None:
+        if checked.events is not None and holds_months_of(table, checked):
             table.append(new_events(table, checked, load_id))
+        elif checked.events is not None:
+            # The customer splits a moment at which very many events start.
+            table.append_ranges(events_in_ranges(checked, load_id, *SORT_COLUMNS, "customer_id"))
         loaded = F.col("status") == LOADED
         inserted = F.when(loaded, F.coalesce("appended", F.lit(0))).otherwise(F.lit(0)).cast("long")
         appended = appended_per_batch(table, load_id, months_of(checked.days))

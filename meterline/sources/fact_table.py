@@ -119,7 +119,14 @@ class FactTable:
             out = unpacked(packed(out).repartitionByRange(*SORT_COLUMNS))
         else:
             out = out.hint("rebalance", PARTITION_COLUMN)
-        out.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
+        self._insert(out)
+
+    def append_ranges(self, rows: DataFrame) -> None:
+        """Append rows (all stored columns) whose tasks hold ranges of SORT_COLUMNS already."""
+        self._insert(rows.select(*STORED_COLUMNS))
+
+    def _insert(self, rows: DataFrame) -> None:
+        rows.sortWithinPartitions(*SORT_COLUMNS).write.insertInto(self.name)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Overwrite the months that rows (all stored columns) fall in; others stay.

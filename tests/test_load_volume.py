@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from meterline.plans import loading
-from meterline.plans.loading import check_input, load, new_events, typed_input
+from meterline.plans.loading import accepted_events, check_input, events_in_ranges, load, new_events, typed_input
 from meterline.plans.versions import load_new_deliveries
-from meterline.sources.fact_table import FactTable
+from meterline.schema import FACT_COLUMNS
+from meterline.sources.fact_table import SORT_COLUMNS, FactTable
 from meterline.sources.versioned_table import VersionedTable
 from meterline.sources.workspace import new_name, scratch
 from tests.builders import batch, deliveries, record
@@ -47,6 +48,26 @@ def test_a_load_exchanges_its_rows_once_to_deduplicate_them(spark, two_deliverie
         assert "event_month" not in plan and plan.count("hashpartitioning(event_uuid") == 1
 
 
+def test_a_first_load_exchanges_its_rows_once_in_all(spark, two_deliveries):
+    """The exchange that brings copies together also lays the rows out, and leaves the fingerprint behind."""
+    with scratch(spark, "test") as folder:
+        checked = check_input(folder, typed_input(two_deliveries))
+        rows = events_in_ranges(checked, "x", *SORT_COLUMNS, "customer_id").sortWithinPartitions(*SORT_COLUMNS)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        after, before = plan.split("Exchange rangepartitioning(event_month")
+        assert "Exchange" not in after and after.count("Sort [") == 1
+        assert "md5" in after and "md5" not in before
+
+
+def test_a_first_load_keeps_the_first_row_of_each_event(spark, two_deliveries):
+    table, versioned = FactTable.create(spark), VersionedTable(spark, new_name("usage"))
+    load(table, typed_input(two_deliveries))
+    load_new_deliveries(versioned, two_deliveries)
+    wanted = sorted(map(tuple, accepted_events(typed_input(two_deliveries)).select(*FACT_COLUMNS).collect()))
+    assert len(wanted) == 51
+    assert sorted(map(tuple, table.rows().collect())) == sorted(map(tuple, versioned.rows().collect())) == wanted
+
+
 def test_customers_with_distant_numbers_share_a_delta(spark):
     rows = [record(1, n, n * 50_000_000, "2024-07-01T00:00:00Z", "SMS", 1, "1") for n in range(1, 41)]
     given = deliveries(spark, [batch(1, "typed", "2024-08-01T00:00:00Z")], rows)
