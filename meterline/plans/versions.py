@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.functions.calendar import utc_month_start
 from meterline.functions.fingerprint import packed, unpacked
 from meterline.operators.staging import quarantine
-from meterline.plans.loading import check_input, delivery_input, new_events
+from meterline.plans.loading import check_input, delivery_input, events_in_ranges, holds_months_of, new_events
 from meterline.schema import LOADED, PARTITION_COLUMN
 from meterline.sources.deliveries import Deliveries
 from meterline.sources.versioned_table import MERGED, QUARANTINE, Processed, VersionedTable
@@ -48,11 +48,16 @@ def load_new_deliveries(table: VersionedTable, deliveries: Deliveries, batches:
         if any(row["status"] != LOADED for row in processed):
             table.write_side(QUARANTINE, load_id, quarantine(checked.staged, "customer_id"))
         if checked.events is not None:
-            rows = new_events(table, checked, load_id)
-            rows = rows.join(table.erased(), "customer_id", "left_anti")
             units = grouped([row["batch_id"] for row in processed], sum(row["staged"] for row in processed))
             tasks = len(set(units.values())) + sum(row["staged"] for row in processed) // TASK_LINES
-            pieces = table.write(by_delivery(rows, units, tasks), load_id)
+            if holds_months_of(table, checked):
+                rows = new_events(table, checked, load_id).join(table.erased(), "customer_id", "left_anti")
+                rows = by_delivery(rows, units, tasks)
+            else:
+                # Neighbouring deliveries bring neighbouring times, so a range of times has rows of few groups.
+                rows = events_in_ranges(checked, load_id, "event_start_time", "customer_id")
+                rows = with_units(rows.join(table.erased(), "customer_id", "left_anti"), units)
+            pieces = table.write(rows, load_id)
             if pieces:
                 table.write_deltas(load_id)
         inserted = table.rows_by_delivery(load_id) if pieces else {}
@@ -71,12 +76,16 @@ def grouped(batch_ids: list[int], lines: int) -> dict[int, str]:
     return {batch_id: str(batch_ids[place - place % size]) for place, batch_id in enumerate(batch_ids)}
 
 
+def with_units(rows: DataFrame, units: dict[int, str]) -> DataFrame:
+    """Rows to store with their month and the group of their delivery."""
+    named = rows.sparkSession.createDataFrame(list(units.items()), "source_batch_id bigint, unit string")
+    month = utc_month_start(F.col("event_start_time"))
+    return rows.join(F.broadcast(named), "source_batch_id").withColumn(PARTITION_COLUMN, month)
+
+
 def by_delivery(rows: DataFrame, units: dict[int, str], tasks: int) -> DataFrame:
     """Rows to store, dealt so that the rows of one month from one group of deliveries mostly share a file."""
-    named = rows.sparkSession.createDataFrame(list(units.items()), "source_batch_id bigint, unit string")
-    rows = rows.join(F.broadcast(named), "source_batch_id").withColumn(
-        PARTITION_COLUMN, utc_month_start(F.col("event_start_time"))
-    )
+    rows = with_units(rows, units)
     part = F.floor(F.col("source_line_no") / TASK_LINES)
     return unpacked(packed(rows).repartition(tasks, F.col("unit"), F.col(PARTITION_COLUMN), part))
 
